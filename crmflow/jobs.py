@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmflow.operators import identity, lines, rollups
+from crmflow.operators import outbox as ob
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
-from crmflow.session import configure, shared_dir
+from crmflow.session import configure, fresh_dir, shared_dir
+from crmflow.sinks.state import DeliveredState
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
 from crmflow.sources.schemas import SHOP_CUSTOMER
@@ -152,3 +154,78 @@ def pair_purchase_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.pair_purchase_rollup(
         identity.distinct_orders(t.orders), t.details, t.bridge, t.categories
     )
+
+
+# Outbox and receipts
+
+
+def outbox_latest_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outbox compacted to one current staging per run and key; the compacted
+    outbox is published as the outbox's new version."""
+    compacted = ob.latest_staging(tables(spark, source_dir).outbox)
+    s = store(spark)
+    return spark.read.parquet(s.publish(compacted, "sync_outbox_compacted", partition_by=["run_id"])).select(
+        "run_id", "profile_key", "payload", "staged_at", "stagings"
+    )
+
+
+def outbox_ack(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records with an ok receipt, with the first ok time and ok receipt count."""
+    return ob.acknowledged(tables(spark, source_dir).receipts)
+
+
+def outbox_pending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged records still awaiting an ok receipt, with the payload to resend."""
+    t = tables(spark, source_dir)
+    return ob.pending(t.outbox, t.receipts)
+
+
+def delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run: staged, delivered, pending and done."""
+    t = tables(spark, source_dir)
+    return ob.delivery_summary(t.outbox, t.receipts)
+
+
+def receipt_final_outcome(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final delivery state of each received record."""
+    return ob.final_outcome(tables(spark, source_dir).receipts)
+
+
+def delivery_error_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed attempts per run and destination error code."""
+    return ob.error_breakdown(tables(spark, source_dir).receipts)
+
+
+def latest_delivered_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per profile, the payload the destination last accepted, merged by key
+    into a delivered-state table."""
+    t = tables(spark, source_dir)
+    state = DeliveredState(TableStore(spark, fresh_dir(spark, "delivered_state")))
+    return state.merge(ob.latest_delivered(t.outbox, t.receipts))
+
+
+def profile_run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staged profile: runs staging it, runs delivering it, last delivery time."""
+    t = tables(spark, source_dir)
+    return ob.run_history(t.outbox, t.receipts)
+
+
+def failed_delivery_retry_queue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged records whose every attempt failed and that may be retried (max 3 attempts)."""
+    t = tables(spark, source_dir)
+    return ob.retry_queue(t.outbox, t.receipts, max_attempts=3)
+
+
+def stray_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts for records their run never staged."""
+    t = tables(spark, source_dir)
+    return ob.stray_receipts(t.outbox, t.receipts)
+
+
+def outbox_payload_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged payloads that cannot be sent; published as a quarantine table."""
+    bad = ob.payload_problems(tables(spark, source_dir).outbox)
+    s = store(spark)
+    return spark.read.parquet(s.publish(bad, "outbox_quarantine")).select(
+        "run_id", "profile_key", "staged_at", "problem"
+    )
