@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators import identity, lines, rollups
+from crmflow.operators import contacts, identity, lines, quality, rollups
 from crmflow.operators import outbox as ob
+from crmflow.plans import sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
 from crmflow.session import configure, fresh_dir, shared_dir
+from crmflow.sinks.outbox import Outbox, ReceiptLog
 from crmflow.sinks.state import DeliveredState
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
@@ -115,9 +117,7 @@ def tag_string_render(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer rows under their declared schema, flagged where they cannot
     become profiles or carry broken login JSON; flagged rows go to quarantine."""
-    from crmflow.operators.quality import flag_customer_rows
-
-    flagged = flag_customer_rows(tables(spark, source_dir).customers)
+    flagged = quality.flag_customer_rows(tables(spark, source_dir).customers)
     s = store(spark)
     s.publish(flagged.where(F.col("problem").isNotNull()), "customer_quarantine")
     return flagged.select(*SHOP_CUSTOMER.fieldNames(), "problem")
@@ -229,3 +229,141 @@ def outbox_payload_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(s.publish(bad, "outbox_quarantine")).select(
         "run_id", "profile_key", "staged_at", "problem"
     )
+
+
+# Delivery runs
+
+TEST_RUN_ID = "run-test-1"
+RESUME_RUN_ID = "run-20181229T0200"
+
+
+def outbox_stage(spark: SparkSession, source_dir: str, run_id: str = TEST_RUN_ID) -> DataFrame:
+    """Stage every finished profile as keyed JSON under ``run_id`` in a new outbox."""
+    box = Outbox(spark, fresh_dir(spark, "outbox"))
+    sync.stage_payloads(box, build(spark, source_dir).payloads, run_id)
+    return box.records(run_id).select("run_id", "profile_key", "payload")
+
+
+def full_sync_run_with(
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = TEST_RUN_ID
+) -> DataFrame:
+    """A fresh run into a new outbox and receipt log: build, stage, send, summarize."""
+    root = fresh_dir(spark, "sync")
+    box = Outbox(spark, f"{root}/outbox")
+    receipts = ReceiptLog(spark, f"{root}/receipts")
+    return sync.full_sync(build(spark, source_dir).payloads, box, receipts, run_id, transport)
+
+
+def resume_sync_run_with(
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = RESUME_RUN_ID,
+    receipts_path: str | None = None,
+) -> DataFrame:
+    """Resend what ``run_id`` left undelivered in the stored outbox.
+
+    The stored receipts are read-only history; new receipts go to
+    ``receipts_path`` (a new folder when not given)."""
+    t = tables(spark, source_dir)
+    log = ReceiptLog(spark, receipts_path or fresh_dir(spark, "receipts"), prior=t.receipts)
+    return sync.resume(t.outbox, log, run_id, transport).select(
+        "run_id", "staged", "delivered", "pending", "done", "sent"
+    )
+
+
+def resume_sync_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resume the crashed run, as a dry run that accepts every record."""
+    return resume_sync_run_with(spark, source_dir, sync.AcceptAll())
+
+
+def prebuilt_profile_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ready-made nested profiles read under their declared schema, flattened."""
+    p = tables(spark, source_dir).prebuilt
+    return p.select(
+        F.col("user_id").alias("profile_key"),
+        "name",
+        "email",
+        "phone",
+        F.col("custom_attributes.guest_id").alias("guest_id"),
+        F.col("custom_attributes.purchase_times").alias("purchase_times"),
+    )
+
+
+def sync_prebuilt_profiles_with(
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = TEST_RUN_ID
+) -> DataFrame:
+    """Stage and send ready-made profiles as they are, keyed by user id."""
+    root = fresh_dir(spark, "prebuilt")
+    box = Outbox(spark, f"{root}/outbox")
+    receipts = ReceiptLog(spark, f"{root}/receipts")
+    payloads = sync.prebuilt_payloads(tables(spark, source_dir).prebuilt)
+    return sync.full_sync(payloads, box, receipts, run_id, transport)
+
+
+def sync_prebuilt_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage and send ready-made profiles, as a dry run that accepts every record."""
+    return sync_prebuilt_profiles_with(spark, source_dir, sync.AcceptAll())
+
+
+# Data quality
+
+
+def invalid_tpps_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows whose login field is not a usable JSON object."""
+    return quality.invalid_tpps_rows(tables(spark, source_dir).customers)
+
+
+def customer_field_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, empty and blank strings and distinct values of each customer column."""
+    return quality.field_quality(tables(spark, source_dir).customers).select(
+        "column_name", "row_count", "nulls", "empties", "blank", "distinct_values"
+    )
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket lines pointing at orders missing from the order extract."""
+    t = tables(spark, source_dir)
+    return quality.orphan_order_lines(t.details, t.orders).select("id", "lines", "projects")
+
+
+def project_slug_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects sold under more than one slug spelling."""
+    return quality.project_slug_conflicts(tables(spark, source_dir).details).select("project_id", "slug", "lines")
+
+
+def category_mapping_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold projects without categories, and bridge rows naming no category."""
+    t = tables(spark, source_dir)
+    return quality.category_mapping_gaps(t.details, t.bridge, t.categories)
+
+
+def promoter_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promoter ids whose usernames merge into one tag after lower-casing."""
+    return quality.promoter_name_collisions(tables(spark, source_dir).promoters).select("name", "n", "ids")
+
+
+def unknown_status_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orders per status outside the shop's status list."""
+    return quality.unknown_status_orders(tables(spark, source_dir).orders)
+
+
+def duplicate_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids extracted more than once, and whether the copies agree."""
+    return quality.duplicate_order_rows(tables(spark, source_dir).orders)
+
+
+def contact_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each profile's email and phone in comparable forms, beside the raw values."""
+    return contacts.normalized_contacts(build(spark, source_dir).profiles)
+
+
+def duplicate_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Normalized emails and phones shared by two or more profiles."""
+    return contacts.shared_contacts(contacts.normalized_contacts(build(spark, source_dir).profiles))
+
+
+def oauth_provider_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Login providers on current profiles, and how many are truthy."""
+    t = tables(spark, source_dir)
+    winners = identity.latest_per_key(
+        identity.with_profile_key(t.customers).select("profile_key", "seq", "tpps"), ["profile_key"], "seq"
+    )
+    return contacts.provider_census(winners)

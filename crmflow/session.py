@@ -16,13 +16,9 @@ JOB_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 
-# Largest dimension we broadcast without a shuffle join, in rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings in JOB_CONF to the session."""
     for key, value in JOB_CONF.items():
@@ -69,15 +65,14 @@ def makedirs(path: str) -> None:
         os.makedirs(local_path(path), exist_ok=True)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is checked small, else unchanged.
+def small_side(df: DataFrame) -> DataFrame:
+    """A join side left to the planner's size check.
 
-    Beyond the bound the join stays a shuffle join, which AQE may still turn
-    into a broadcast or split for skew at run time.
+    Spark broadcasts a join side only when its estimated size (file sizes of
+    the scanned columns, or the measured size of a finished shuffle under AQE)
+    is below ``spark.sql.autoBroadcastJoinThreshold``; beyond it the join stays
+    a shuffle join, which AQE splits where a key is skewed. A fixed dimension
+    (categories, promoters) passes the check; a table that grows with the data
+    falls back on its own. No extra job is run to count rows.
     """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return df

@@ -1,41 +1,59 @@
-"""Declared schemas of every table the jobs read."""
+"""Declared schemas of every table the jobs read.
+
+Built from type objects (not DDL text) so that importing this module needs no
+Spark session, as on the executors' Python workers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
-SHOP_CUSTOMER = StructType.fromDDL(
-    "seq BIGINT, id BIGINT, guest_id BIGINT, first_name STRING, last_name STRING, "
-    "mobile STRING, tpps STRING, email STRING, password STRING, "
-    "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
+
+BIGINT, STRING, TS = LongType(), StringType(), TimestampNTZType()
+
+SHOP_CUSTOMER = _struct(
+    ("seq", BIGINT), ("id", BIGINT), ("guest_id", BIGINT), ("first_name", STRING), ("last_name", STRING),
+    ("mobile", STRING), ("tpps", STRING), ("email", STRING), ("password", STRING),
+    ("created_at", TS), ("updated_at", TS),
 )
 
-SHOP_ORDER = StructType.fromDDL(
-    "id BIGINT, customer_id BIGINT, guest_id BIGINT, status STRING, "
-    "deleted_at TIMESTAMP_NTZ, promoter_id BIGINT, payment DECIMAL(18,2), "
-    "created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
+SHOP_ORDER = _struct(
+    ("id", BIGINT), ("customer_id", BIGINT), ("guest_id", BIGINT), ("status", STRING),
+    ("deleted_at", TS), ("promoter_id", BIGINT), ("payment", DecimalType(18, 2)),
+    ("created_at", TS), ("updated_at", TS),
 )
 
-ORDER_DETAIL = StructType.fromDDL("id BIGINT, project_id BIGINT, project_slug STRING")
+ORDER_DETAIL = _struct(("id", BIGINT), ("project_id", BIGINT), ("project_slug", STRING))
 
-PROJECT_TO_CATEGORY = StructType.fromDDL("project_id BIGINT, category_id BIGINT")
+PROJECT_TO_CATEGORY = _struct(("project_id", BIGINT), ("category_id", BIGINT))
 
-CATEGORY = StructType.fromDDL("id BIGINT, slug STRING")
+CATEGORY = _struct(("id", BIGINT), ("slug", STRING))
 
-PROMOTER = StructType.fromDDL("id BIGINT, username STRING, created_at TIMESTAMP_NTZ")
+PROMOTER = _struct(("id", BIGINT), ("username", STRING), ("created_at", TS))
 
-SYNC_OUTBOX = StructType.fromDDL(
-    "run_id STRING, profile_key STRING, payload STRING, staged_at TIMESTAMP_NTZ"
-)
+SYNC_OUTBOX = _struct(("run_id", STRING), ("profile_key", STRING), ("payload", STRING), ("staged_at", TS))
 
-SYNC_RECEIPT = StructType.fromDDL(
-    "run_id STRING, profile_key STRING, ok BOOLEAN, error STRING, attempt INT, "
-    "received_at TIMESTAMP_NTZ"
+SYNC_RECEIPT = _struct(
+    ("run_id", STRING), ("profile_key", STRING), ("ok", BooleanType()), ("error", STRING),
+    ("attempt", IntegerType()), ("received_at", TS),
 )
 
-PREBUILT_PROFILE = StructType.fromDDL(
-    "user_id STRING, name STRING, email STRING, phone STRING, "
-    "custom_attributes STRUCT<guest_id: STRING, purchase_times: BIGINT>"
+PREBUILT_PROFILE = _struct(
+    ("user_id", STRING), ("name", STRING), ("email", STRING), ("phone", STRING),
+    ("custom_attributes", _struct(("guest_id", STRING), ("purchase_times", BIGINT))),
 )
 
 SCHEMAS: dict[str, StructType] = {
