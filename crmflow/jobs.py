@@ -8,10 +8,12 @@ rejected rows) publish it under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators import contacts, identity, lines, quality, rollups
+from crmflow.operators import contacts, identity, lines, quality, rollups, sales
 from crmflow.operators import outbox as ob
 from crmflow.plans import sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
@@ -367,3 +369,89 @@ def oauth_provider_census(spark: SparkSession, source_dir: str) -> DataFrame:
         identity.with_profile_key(t.customers).select("profile_key", "seq", "tpps"), ["profile_key"], "seq"
     )
     return contacts.provider_census(winners)
+
+
+# Sales analytics
+
+
+def project_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per project: ticket lines, orders, distinct buyers and most used slug."""
+    b = build(spark, source_dir)
+    return sales.project_sales(b.details, b.orders, b.order_keys)
+
+
+def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: linked projects, their ticket lines and distinct orders."""
+    t = tables(spark, source_dir)
+    return sales.category_sales(t.categories, t.bridge, t.details)
+
+
+def promoter_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per promoter: orders, payable orders, exact revenue and distinct buyers."""
+    b = build(spark, source_dir)
+    return sales.promoter_performance(b.promoters, b.distinct_orders, b.order_keys)
+
+
+def promoter_monthly_top10(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten promoters with the most payable revenue in each month."""
+    b = build(spark, source_dir)
+    return sales.promoter_monthly_top(b.distinct_orders, b.promoters, k=10)
+
+
+def top_projects_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five projects of each category with the most distinct orders."""
+    t = tables(spark, source_dir)
+    return sales.top_projects_per_category(t.categories, t.bridge, t.details, k=5)
+
+
+def top_buyers_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three profiles with the most ticket lines of each project."""
+    b = build(spark, source_dir)
+    return sales.top_buyers_per_project(b.details, b.order_keys, k=3)
+
+
+RFM_AS_OF = dt.datetime(2019, 1, 1)
+
+
+def customer_rfm(spark: SparkSession, source_dir: str, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value per profile from payable orders."""
+    b = build(spark, source_dir)
+    return sales.customer_rfm(b.distinct_orders, b.order_keys, as_of)
+
+
+def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active profiles per first-purchase month and months after it."""
+    b = build(spark, source_dir)
+    return sales.monthly_cohort_retention(b.distinct_orders, b.order_keys)
+
+
+def guest_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed as guest and as registered customer, per claimed guest id."""
+    b = build(spark, source_dir)
+    return sales.guest_conversion(b.aliases, b.distinct_orders)
+
+
+def refund_rate_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each project's orders that went into a refund status."""
+    b = build(spark, source_dir)
+    return sales.refund_rate_by_project(b.details, b.distinct_orders)
+
+
+def co_purchased_project_pairs(spark: SparkSession, source_dir: str, min_support: int = 5) -> DataFrame:
+    """Project pairs bought by at least ``min_support`` common profiles."""
+    b = build(spark, source_dir)
+    return sales.co_purchased_project_pairs(b.details, b.order_keys, min_support)
+
+
+def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confidence and lift of buying one category given another."""
+    b = build(spark, source_dir)
+    return sales.category_affinity(b.details, b.order_keys, b.bridge, b.categories)
+
+
+def payment_truncation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact versus truncated payable spend per profile, over the status roll-up's orders."""
+    b = build(spark, source_dir)
+    promoters = b.promoters.select(F.col("id").alias("promoter_id"))
+    counted = b.placed.where(sales.payable()).join(promoters, "promoter_id", "left_semi")
+    return sales.payment_truncation_audit(counted)
