@@ -13,16 +13,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators import contacts, identity, lines, quality, rollups, sales
+from crmflow.operators import changes, contacts, identity, json_batches, lines, quality, rollups, sales
 from crmflow.operators import outbox as ob
-from crmflow.plans import sync
+from crmflow.plans import incremental, sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
 from crmflow.session import configure, fresh_dir, shared_dir
 from crmflow.sinks.outbox import Outbox, ReceiptLog
-from crmflow.sinks.state import DeliveredState
+from crmflow.sinks.export import JsonLinesExport
+from crmflow.sinks.state import CurrentTable, DeliveredState, WatermarkLog
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
-from crmflow.sources.schemas import SHOP_CUSTOMER
+from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER
 
 
 def tables(spark: SparkSession, source_dir: str) -> ShopTables:
@@ -455,3 +456,129 @@ def payment_truncation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     promoters = b.promoters.select(F.col("id").alias("promoter_id"))
     counted = b.placed.where(sales.payable()).join(promoters, "promoter_id", "left_semi")
     return sales.payment_truncation_audit(counted)
+
+
+# Incremental extracts and change feeds
+
+CHANGE_WATERMARK = dt.datetime(2018, 6, 1)
+
+
+def orders_changed_since(
+    spark: SparkSession, source_dir: str, watermark: dt.datetime | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Distinct orders updated after the watermark, with the next watermark.
+
+    The watermark is the given one, else the last one recorded under
+    ``state_dir``, else ``CHANGE_WATERMARK``. The rows are written first; the
+    new watermark (their largest ``updated_at``) is recorded only after that
+    write has committed, so a stop in between repeats rows but never loses any.
+    """
+    root = state_dir or fresh_dir(spark, "order_changes")
+    marks = WatermarkLog(spark, f"{root}/_watermarks")
+    since = watermark or marks.last("shop_order") or CHANGE_WATERMARK
+    rows = changes.changed_since(tables(spark, source_dir).orders, since)
+    written = spark.read.parquet(TableStore(spark, root).publish(rows, "orders_changed"))
+    nxt = written.agg(F.max("updated_at").alias("w")).collect()[0]["w"]
+    if nxt is not None:
+        marks.record("shop_order", nxt, root)
+    return written.select(*SHOP_ORDER.fieldNames(), F.lit(nxt).cast("timestamp_ntz").alias("next_watermark"))
+
+
+def customer_current_upsert(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the customer feed into the current-state table keyed by id
+    (newest ``seq`` wins) and return the merged table."""
+    current = CurrentTable(TableStore(spark, table_dir or fresh_dir(spark, "customer_current")),
+                           "customer_current", ["id"], "seq")
+    return current.merge(changes.registered_rows(tables(spark, source_dir).customers))
+
+
+def customer_history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each registered customer with its validity range."""
+    return changes.history_versions(tables(spark, source_dir).customers)
+
+
+def late_order_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders created more than 24 hours before an order that arrived ahead of them."""
+    return changes.late_orders(tables(spark, source_dir).orders)
+
+
+# JSON documents and bulk export
+
+
+def customer_json_batches(spark: SparkSession, source_dir: str, batch_size: int = 10000) -> DataFrame:
+    """Customer rows packed into JSON array documents by ``seq`` window."""
+    return json_batches.pack_batches(tables(spark, source_dir).customers, SHOP_CUSTOMER, "seq", batch_size)
+
+
+def customer_json_roundtrip(spark: SparkSession, source_dir: str, batch_size: int = 10000) -> DataFrame:
+    """Customer rows packed into JSON batches and read back under their schema."""
+    docs = customer_json_batches(spark, source_dir, batch_size)
+    return json_batches.unpack_batches(docs, SHOP_CUSTOMER)
+
+
+def profile_bulk_export(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, max_lines: int = 50000
+) -> DataFrame:
+    """Finished profiles as JSON Lines files of at most ``max_lines`` lines,
+    replacing the folder's previous export; one row per written file."""
+    export = JsonLinesExport(spark, output_dir or fresh_dir(spark, "export"))
+    return export.write(sync.export_lines(build(spark, source_dir).payloads), max_lines)
+
+
+# Incremental profiles and deltas
+
+REFRESH_CUTOFF = dt.datetime(2018, 7, 1)
+DELTA_RUN_ID = "run-delta-1"
+
+
+def changed_profiles_delta(spark: SparkSession, source_dir: str, run_id: str = DELTA_RUN_ID) -> DataFrame:
+    """Profiles that are new or differ from what the destination last accepted,
+    staged as a new run in a new outbox."""
+    t = tables(spark, source_dir)
+    delta = incremental.changed_profiles(build(spark, source_dir).payloads, ob.latest_delivered(t.outbox, t.receipts))
+    box = Outbox(spark, fresh_dir(spark, "delta_outbox"))
+    box.stage(delta.select("profile_key", "payload"), run_id)
+    staged = box.records(run_id).select("profile_key")
+    return staged.join(delta.select("profile_key", "change"), "profile_key").select("profile_key", "change")
+
+
+def build_profile_table(spark: SparkSession, source_dir: str, cutoff: dt.datetime, table_dir: str) -> str:
+    """Publish the profile table as of ``cutoff`` (customer rows created and
+    orders updated before it) into ``table_dir``; returns its folder."""
+    t = tables(spark, source_dir)
+    at = F.lit(cutoff)
+    before = ProfileBuild(t.customers.where(F.col("created_at") < at), t.orders.where(F.col("updated_at") < at),
+                          t.details, t.bridge, t.categories, t.promoters)
+    s = TableStore(spark, table_dir)
+    path = s.publish(before.finished.select(*profile_columns()), "customer_profiles")
+    WatermarkLog(spark, f"{table_dir}/_watermarks").record("customer_profiles", cutoff, path)
+    return path
+
+
+def refresh_profile_table(spark: SparkSession, source_dir: str, table_dir: str) -> DataFrame:
+    """Rebuild the profiles touched since the table's recorded cutoff from all
+    rows, merge them in by key, publish the merged table and record the new
+    cutoff (the newest change time seen)."""
+    s = TableStore(spark, table_dir)
+    marks = WatermarkLog(spark, f"{table_dir}/_watermarks")
+    cutoff = marks.last("customer_profiles")
+    if cutoff is None:
+        raise FileNotFoundError(f"no profile table with a cutoff under {table_dir}")
+    b = build(spark, source_dir)
+    keys = incremental.touched_keys(b, cutoff)
+    merged = incremental.merge_profiles(s.read("customer_profiles"), incremental.rebuild(b, keys), keys)
+    path = s.publish(merged, "customer_profiles")
+    newest = [r["w"] for r in b.customers.agg(F.max("created_at").alias("w")).collect()] + [
+        r["w"] for r in b.orders.agg(F.max("updated_at").alias("w")).collect()
+    ]
+    newest = [w for w in newest if w is not None]
+    # The next refresh starts strictly after every change now included.
+    marks.record("customer_profiles", max(newest) + dt.timedelta(microseconds=1) if newest else cutoff, path)
+    return spark.read.parquet(path)
+
+
+def incremental_profile_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+    """Profile table built as of ``cutoff``, then refreshed with every row."""
+    table_dir = fresh_dir(spark, "profile_table")
+    build_profile_table(spark, source_dir, cutoff, table_dir)
+    return refresh_profile_table(spark, source_dir, table_dir)

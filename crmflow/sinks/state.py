@@ -37,3 +37,57 @@ class DeliveredState:
         )
         path = self.store.publish(merged, self.NAME)
         return self.store.spark.read.parquet(path).select(*self.COLUMNS)
+
+
+class WatermarkLog:
+    """Append-only log of the watermarks an incremental job has reached.
+
+    A job records its new watermark only after the rows it covers are
+    written, so a job that stops half-way starts again from the last recorded
+    watermark and writes the same rows again rather than skipping them.
+    """
+
+    def __init__(self, spark, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def record(self, name: str, watermark, rows_path: str | None = None) -> None:
+        row = self.spark.createDataFrame(
+            [(name, watermark, rows_path)], "name string, watermark timestamp_ntz, rows_path string"
+        ).withColumn("recorded_at", F.localtimestamp())
+        row.coalesce(1).write.mode("append").parquet(self.path)
+
+    def last(self, name: str):
+        """The newest recorded watermark of ``name``, or None."""
+        try:
+            rows = (
+                self.spark.read.parquet(self.path).where(F.col("name") == name)
+                .agg(F.max_by("watermark", "recorded_at").alias("w")).collect()
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        return rows[0]["w"] if rows else None
+
+
+class CurrentTable:
+    """A current-state table kept as versions of a ``TableStore``: each merge
+    keeps, per key, the row with the largest ``order`` value among the stored
+    and the incoming rows, and publishes the result as the new version."""
+
+    def __init__(self, store: TableStore, name: str, keys: list[str], order: str):
+        self.store = store
+        self.name = name
+        self.keys = keys
+        self.order = order
+
+    def current(self) -> DataFrame | None:
+        path = self.store.current_path(self.name)
+        return None if path is None else self.store.spark.read.parquet(path)
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        from crmflow.operators.changes import merge_latest
+
+        merged = merge_latest(self.current(), changes, self.keys, self.order)
+        return self.store.spark.read.parquet(self.store.publish(merged, self.name)).select(*changes.columns)
