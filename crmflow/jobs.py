@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators import changes, contacts, identity, json_batches, lines, quality, rollups, sales
+from crmflow.operators import changes, contacts, identity, json_batches, lines, quality, rollups, sales, sketches
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental, sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
@@ -582,3 +582,37 @@ def incremental_profile_refresh(spark: SparkSession, source_dir: str, cutoff: dt
     table_dir = fresh_dir(spark, "profile_table")
     build_profile_table(spark, source_dir, cutoff, table_dir)
     return refresh_profile_table(spark, source_dir, table_dir)
+
+
+# Approximate analytics
+
+
+def approx_buyers_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per project, from HyperLogLog sketches."""
+    b = build(spark, source_dir)
+    return sketches.buyers_per_project(b.details, b.order_keys)
+
+
+def approx_daily_active_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per order day, from HyperLogLog sketches."""
+    b = build(spark, source_dir)
+    return sketches.daily_active_buyers(b.distinct_orders, b.order_keys)
+
+
+def approx_payment_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order count and approximate median and 95th percentile payment per category."""
+    t = tables(spark, source_dir)
+    return sketches.category_payment_quantiles(
+        identity.distinct_orders(t.orders), t.details, t.bridge, t.categories
+    )
+
+
+def heavy_hitter_projects(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Projects holding at least ``share`` of all ticket lines, with their line counts."""
+    return sketches.heavy_hitters(tables(spark, source_dir).details, share)
+
+
+def delivery_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run: delivered records and approximate median and 95th percentile latency."""
+    t = tables(spark, source_dir)
+    return sketches.delivery_latency(t.outbox, t.receipts)
