@@ -13,7 +13,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.operators import changes, contacts, identity, json_batches, lines, quality, rollups, sales, sketches
+from crmflow.operators import (
+    changes,
+    clusters,
+    contacts,
+    graphs,
+    identity,
+    json_batches,
+    lines,
+    quality,
+    rollups,
+    sales,
+    sketches,
+)
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental, sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
@@ -616,3 +628,22 @@ def delivery_latency_quantiles(spark: SparkSession, source_dir: str) -> DataFram
     """Per run: delivered records and approximate median and 95th percentile latency."""
     t = tables(spark, source_dir)
     return sketches.delivery_latency(t.outbox, t.receipts)
+
+
+# Graphs
+
+
+def identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles grouped transitively through shared guest ids, aliases, emails and phones."""
+    shared_dir(spark)
+    b = build(spark, source_dir)
+    return clusters.identity_clusters(b.profiles, b.aliases)
+
+
+def project_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of projects in the co-purchase graph weighted by common buyers."""
+    shared_dir(spark)
+    b = build(spark, source_dir)
+    pairs = sales.co_purchased_project_pairs(b.details, b.order_keys, min_support=1)
+    edges = pairs.select(F.col("project_a").alias("a"), F.col("project_b").alias("b"), F.col("buyers").cast("double").alias("w"))
+    return graphs.pagerank(edges).select(F.col("node").alias("project_id"), "rank")
