@@ -36,6 +36,7 @@ from crmflow.sinks.state import CurrentTable, DeliveredState, WatermarkLog
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER
+from crmflow.streaming import feeds
 
 
 def tables(spark: SparkSession, source_dir: str) -> ShopTables:
@@ -647,3 +648,50 @@ def project_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = sales.co_purchased_project_pairs(b.details, b.order_keys, min_support=1)
     edges = pairs.select(F.col("project_a").alias("a"), F.col("project_b").alias("b"), F.col("buyers").cast("double").alias("w"))
     return graphs.pagerank(edges).select(F.col("node").alias("project_id"), "rank")
+
+
+# Streaming
+
+
+def _table_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def order_stream_dedupe(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Each order id once, from the order feed read as a stream."""
+    configure(spark)
+    return feeds.dedupe_orders(spark, _table_path(source_dir, "shop_order"), root or fresh_dir(spark, "order_dedupe"))
+
+
+def order_stream_daily_counts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Per-day order and payable totals, kept up to date from the order stream."""
+    configure(spark)
+    return feeds.daily_counts(spark, _table_path(source_dir, "shop_order"), root or fresh_dir(spark, "order_daily"))
+
+
+def order_stream_hourly_watermarked(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Hourly order counts by event time; orders later than the watermark are dropped."""
+    configure(spark)
+    return feeds.hourly_watermarked(spark, _table_path(source_dir, "shop_order"), root or fresh_dir(spark, "order_hourly"))
+
+
+def streaming_profile_order_counters(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Running order counts and first and last order time per profile."""
+    t = tables(spark, source_dir)
+    return feeds.profile_order_counters(
+        spark, _table_path(source_dir, "shop_order"), t.customers, root or fresh_dir(spark, "profile_counters")
+    )
+
+
+def receipt_stream_pending(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Staged records still undelivered, after consuming the receipt stream."""
+    t = tables(spark, source_dir)
+    return feeds.pending_records(
+        spark, _table_path(source_dir, "sync_receipt"), t.outbox, root or fresh_dir(spark, "receipt_pending")
+    )
+
+
+def customer_change_stream_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The customer change feed merged by profile key as it streams in."""
+    configure(spark)
+    return feeds.customer_upserts(spark, _table_path(source_dir, "shop_customer"), root or fresh_dir(spark, "customer_stream"))
