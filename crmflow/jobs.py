@@ -27,7 +27,7 @@ from crmflow.operators import (
     sketches,
 )
 from crmflow.operators import outbox as ob
-from crmflow.plans import incremental, sync
+from crmflow.plans import incremental, models, sync
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
 from crmflow.session import configure, fresh_dir, shared_dir
 from crmflow.sinks.outbox import Outbox, ReceiptLog
@@ -695,3 +695,59 @@ def customer_change_stream_upsert(spark: SparkSession, source_dir: str, root: st
     """The customer change feed merged by profile key as it streams in."""
     configure(spark)
     return feeds.customer_upserts(spark, _table_path(source_dir, "shop_customer"), root or fresh_dir(spark, "customer_stream"))
+
+
+# Models
+
+
+def _keep(spark: SparkSession, fitted: models.Fitted, name: str) -> DataFrame:
+    """Save the fitted pipeline with its held-out metric under the shared
+    folder, and return its scores."""
+    folder = fresh_dir(spark, f"models/{name}")
+    fitted.model.write().save(f"{folder}/pipeline")
+    spark.createDataFrame([(name, fitted.metric_name, float(fitted.metric))], "model string, metric string, value double") \
+        .coalesce(1).write.parquet(f"{folder}/metrics")
+    return fitted.scores
+
+
+def profile_categories(b: ProfileBuild) -> DataFrame:
+    """``(profile_key, category_id)`` per ticket line of a placed order, through the bridge."""
+    links = b.bridge.join(b.categories.select(F.col("id").alias("category_id")), "category_id", "left_semi").select(
+        "project_id", "category_id"
+    ).distinct()
+    lines_ = b.details.where(F.col("project_id").isNotNull()).select("id", "project_id")
+    return lines_.join(sales.placed_keys(b.order_keys), "id").join(links, "project_id").select("profile_key", "category_id")
+
+
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+    """Behavioural segments of profiles by k-means over order, spend, recency and category mix."""
+    b = build(spark, source_dir)
+    fitted = models.customer_segments(b.profiles, b.placed, profile_categories(b), b.categories, k=k)
+    return _keep(spark, fitted, "customer_segments")
+
+
+def refund_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund risk per order from a model trained on earlier orders."""
+    b = build(spark, source_dir)
+    return _keep(spark, models.refund_risk(b.distinct_orders, b.details, b.promoters), "refund_risk")
+
+
+def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each profile orders again within 90 days."""
+    b = build(spark, source_dir)
+    return _keep(spark, models.repeat_purchase(b.placed, b.profiles, days=90), "repeat_purchase")
+
+
+def lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast payable spend per profile over the next year."""
+    b = build(spark, source_dir)
+    return _keep(spark, models.lifetime_value(b.placed, b.profiles, days=365), "lifetime_value")
+
+
+def project_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per profile, the k unbought projects most similar to what it bought."""
+    b = build(spark, source_dir)
+    bought = sales.profile_projects(b.details, b.order_keys)
+    from crmflow.operators.cooccurrence import pair_counts
+
+    return models.recommend_projects(bought, pair_counts(bought, "profile_key", "project_id", 1), k)
