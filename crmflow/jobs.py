@@ -747,7 +747,8 @@ def lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def project_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Per profile, the k unbought projects most similar to what it bought."""
     b = build(spark, source_dir)
-    bought = sales.profile_projects(b.details, b.order_keys)
+    # read several times (project count, pair counts, scoring): materialized once
+    bought = sales.profile_projects(b.details, b.order_keys).checkpoint()
     from crmflow.operators.cooccurrence import pair_counts
 
     return models.recommend_projects(bought, pair_counts(bought, "profile_key", "project_id", 1), k)
