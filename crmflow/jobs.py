@@ -285,6 +285,16 @@ def resume_sync_run_with(
     )
 
 
+def resumable_sync_run_with(
+    spark: SparkSession, source_dir: str, transport: sync.Transport, root: str, run_id: str = TEST_RUN_ID
+) -> DataFrame:
+    """Stage and send ``run_id`` into the outbox and receipt log under ``root``,
+    or, if that run is already staged there, send only what it left pending."""
+    box = Outbox(spark, f"{root}/outbox")
+    receipts = ReceiptLog(spark, f"{root}/receipts")
+    return sync.resumable_sync(lambda: build(spark, source_dir).payloads, box, receipts, run_id, transport)
+
+
 def resume_sync_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume the crashed run, as a dry run that accepts every record."""
     return resume_sync_run_with(spark, source_dir, sync.AcceptAll())
