@@ -117,7 +117,8 @@ def late_orders(
     maximum in its own task, and the maximum of all earlier blocks comes from a
     per-block summary (one row per block) that is joined back.
     """
-    d = distinct_orders(orders.select("id", "created_at"))
+    # read three times (row count, id quantiles, the pass itself): materialized once
+    d = distinct_orders(orders.select("id", "created_at")).checkpoint()
     cuts = _blocks(d.select(F.col("id").cast("double").alias("_id")), rows_per_block)
     blocked = _with_block(d, cuts)
     summary = blocked.groupBy("block").agg(F.max("created_at").alias("block_max"))

@@ -20,9 +20,11 @@ JOB_CONF: dict[str, str] = {
 }
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings in JOB_CONF to the session."""
+    """Apply the settings in JOB_CONF to the session and point checkpoints at
+    the shared folder (see ``shared_dir``)."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    shared_dir(spark)
     return spark
 
 

@@ -78,7 +78,10 @@ def test_restart_after_more_files_arrive(spark, tmp_path, run, table, sql):
 
 def test_watermark_drops_orders_that_arrive_too_late(spark, tmp_path):
     day = dt.datetime(2018, 3, 1)
-    row = lambda i, created: (i, 1, None, "paid", None, None, None, created, created)
+
+    def row(i, created):
+        return (i, 1, None, "paid", None, None, None, created, created)
+
     # made-up orders: a first batch up to 20:00, then a batch with one order
     # two days old (behind the watermark), one on time and a copy of an earlier id
     first = [row(1, day.replace(hour=10)), row(2, day.replace(hour=10, minute=30)), row(3, day.replace(hour=20))]
