@@ -2,16 +2,20 @@
 
 from crmflow.functions.expressions import (
     email_norm,
+    epoch_micros,
+    from_epoch_micros,
     full_name,
     id_present,
     is_from_guest,
     json_key_truthy,
     json_kind,
+    ntz,
     phone_from_mobile,
     phone_norm,
     prefixed_key,
     profile_key,
     render_tags,
+    seconds_between,
     sorted_set_with_null,
     to_json_keep_nulls,
     truncate_amount,
@@ -19,16 +23,20 @@ from crmflow.functions.expressions import (
 
 __all__ = [
     "email_norm",
+    "epoch_micros",
+    "from_epoch_micros",
     "full_name",
     "id_present",
     "is_from_guest",
     "json_key_truthy",
     "json_kind",
+    "ntz",
     "phone_from_mobile",
     "phone_norm",
     "prefixed_key",
     "profile_key",
     "render_tags",
+    "seconds_between",
     "sorted_set_with_null",
     "to_json_keep_nulls",
     "truncate_amount",

@@ -25,6 +25,46 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A ``datetime`` as a TIMESTAMP_NTZ literal, read as wall-clock time, so
+    comparisons with the tables' timestamps do not depend on the session
+    time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ read as UTC wall-clock
+    time. Built from the value's fields, so no daylight-saving gap or overlap
+    of the session time zone enters the arithmetic."""
+    t = _col(c)
+    return F.unix_micros(
+        F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                         F.extract(F.lit("SECOND"), t), F.lit("UTC"))
+    )
+
+
+def from_epoch_micros(m: ColumnOrName) -> Column:
+    """The TIMESTAMP_NTZ whose ``epoch_micros`` is ``m``."""
+    m = _col(m)
+    day = F.floor(m / F.lit(_DAY_MICROS))
+    rest = m - day * F.lit(_DAY_MICROS)
+    d = F.date_from_unix_date(day.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"),
+    )
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end - start`` in seconds (fractional) between two TIMESTAMP_NTZ values."""
+    return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)
+
+
 def id_present(c: ColumnOrName) -> Column:
     """True when an id is neither NULL nor 0; never NULL itself."""
     c = _col(c)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmflow.functions import ntz
 from crmflow.operators import (
     changes,
     clusters,
@@ -504,7 +505,7 @@ def orders_changed_since(
     nxt = written.agg(F.max("updated_at").alias("w")).collect()[0]["w"]
     if nxt is not None:
         marks.record("shop_order", nxt, root)
-    return written.select(*SHOP_ORDER.fieldNames(), F.lit(nxt).cast("timestamp_ntz").alias("next_watermark"))
+    return written.select(*SHOP_ORDER.fieldNames(), (ntz(nxt) if nxt is not None else F.lit(None).cast("timestamp_ntz")).alias("next_watermark"))
 
 
 def customer_current_upsert(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -569,7 +570,7 @@ def build_profile_table(spark: SparkSession, source_dir: str, cutoff: dt.datetim
     """Publish the profile table as of ``cutoff`` (customer rows created and
     orders updated before it) into ``table_dir``; returns its folder."""
     t = tables(spark, source_dir)
-    at = F.lit(cutoff)
+    at = ntz(cutoff)
     before = ProfileBuild(t.customers.where(F.col("created_at") < at), t.orders.where(F.col("updated_at") < at),
                           t.details, t.bridge, t.categories, t.promoters)
     s = TableStore(spark, table_dir)

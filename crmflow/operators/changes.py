@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmflow.functions import id_present
+from crmflow.functions import id_present, ntz, seconds_between
 from crmflow.operators.identity import distinct_orders, latest_per_key
 
 
@@ -27,7 +27,7 @@ def changed_since(orders: DataFrame, watermark: dt.datetime) -> DataFrame:
     Parquet reader as a pushed filter and row groups older than the watermark
     are skipped by their statistics.
     """
-    return distinct_orders(orders.where(F.col("updated_at") > F.lit(watermark)))
+    return distinct_orders(orders.where(F.col("updated_at") > ntz(watermark)))
 
 
 def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -135,7 +135,7 @@ def late_orders(
         .select(
             "id",
             "created_at",
-            F.floor(F.expr("timestampdiff(MICROSECOND, created_at, prior_max)") / F.lit(1_000_000))
+            F.floor(seconds_between("created_at", "prior_max"))
             .cast("bigint").alias("lag_seconds"),
         )
     )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crmflow.functions import truncate_amount
+from crmflow.functions import ntz, seconds_between, truncate_amount
 from crmflow.operators.cooccurrence import pair_counts
 from crmflow.options import PAYABLE_STATUSES, REFUND_STATUSES
 
@@ -164,7 +164,7 @@ def customer_rfm(orders: DataFrame, order_keys: DataFrame, as_of: dt.datetime) -
         F.count("*").alias("frequency"),
         _money(F.coalesce(F.sum("payment"), F.lit(0))).alias("monetary"),
     )
-    seconds = F.timestamp_diff("SECOND", F.col("last_order_at"), F.lit(as_of).cast("timestamp_ntz"))
+    seconds = seconds_between(F.col("last_order_at"), ntz(as_of))
     return stats.select(
         "profile_key",
         "last_order_at",

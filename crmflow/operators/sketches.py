@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crmflow.functions import seconds_between
 from crmflow.operators.outbox import RECORD, acknowledged, latest_staging
 from crmflow.operators.sales import placed_keys
 
@@ -101,7 +102,7 @@ def delivery_latency(outbox: DataFrame, receipts: DataFrame, accuracy: int = ACC
     """``(run_id, n, p50_seconds, p95_seconds)``: per run, quantiles of the
     seconds from each delivered record's latest staging to its first ok receipt."""
     acked = acknowledged(receipts).select(*RECORD, "acked_at")
-    seconds = F.expr("timestampdiff(MICROSECOND, staged_at, acked_at)") / F.lit(1_000_000.0)
+    seconds = seconds_between("staged_at", "acked_at")
     q = quantiles(F.col("latency"), [0.5, 0.95], accuracy)
     return (
         latest_staging(outbox).select(*RECORD, "staged_at")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.functions import id_present, prefixed_key
+from crmflow.functions import id_present, ntz, prefixed_key
 from crmflow.operators import identity
 from crmflow.plans.profiles import ProfileBuild, attach_rollups, profile_columns
 from crmflow.operators import rollups
@@ -25,7 +25,7 @@ def touched_keys(build: ProfileBuild, cutoff: dt.datetime) -> DataFrame:
     move guest orders from or to (the guest key and the guest id's alias
     before and after), and the keys of orders updated at or after the cutoff.
     """
-    at = F.lit(cutoff)
+    at = ntz(cutoff)
     new_customers = build.customers.where(F.col("created_at") >= at)
     own = identity.with_profile_key(new_customers).select("profile_key")
     claimed = new_customers.where(id_present("id") & id_present("guest_id")).select("guest_id").distinct()

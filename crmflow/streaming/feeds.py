@@ -11,19 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.functions import id_present, prefixed_key, profile_key
+from crmflow.functions import epoch_micros, from_epoch_micros, id_present, prefixed_key, profile_key
 from crmflow.operators import outbox as ob
 from crmflow.options import PAYABLE_STATUSES
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER, SYNC_OUTBOX, SYNC_RECEIPT
 from crmflow.streaming.runner import MergedTable, feed, run_to_end, use_rocksdb_state
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _wall_clock(instant: str) -> F.Column:
     """An instant back as the UTC wall-clock time without zone."""
-    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
+    return from_epoch_micros(F.unix_micros(F.col(instant)))
 
 
 def _payable() -> F.Column:
@@ -83,7 +80,7 @@ def hourly_watermarked(
     # stay aligned to the shop's clock whatever the session time zone.
     orders = (
         feed(spark, orders_path, SHOP_ORDER, max_files_per_trigger)
-        .withColumn("event_time", F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, created_at)")))
+        .withColumn("event_time", F.timestamp_micros(epoch_micros("created_at")))
         .withWatermark("event_time", delay)
     )
     counts = (
