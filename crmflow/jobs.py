@@ -721,6 +721,12 @@ def _keep(spark: SparkSession, fitted: models.Fitted, name: str) -> DataFrame:
     return fitted.scores
 
 
+def _placed(b: ProfileBuild) -> DataFrame:
+    """Placed orders, materialized once: the models read them for the end of
+    history and for every training, test and scoring snapshot."""
+    return b.placed.checkpoint()
+
+
 def profile_categories(b: ProfileBuild) -> DataFrame:
     """``(profile_key, category_id)`` per ticket line of a placed order, through the bridge."""
     links = b.bridge.join(b.categories.select(F.col("id").alias("category_id")), "category_id", "left_semi").select(
@@ -733,26 +739,28 @@ def profile_categories(b: ProfileBuild) -> DataFrame:
 def customer_segments(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
     """Behavioural segments of profiles by k-means over order, spend, recency and category mix."""
     b = build(spark, source_dir)
-    fitted = models.customer_segments(b.profiles, b.placed, profile_categories(b), b.categories, k=k)
+    fitted = models.customer_segments(b.profiles, _placed(b), profile_categories(b), b.categories, k=k)
     return _keep(spark, fitted, "customer_segments")
 
 
 def refund_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refund risk per order from a model trained on earlier orders."""
     b = build(spark, source_dir)
-    return _keep(spark, models.refund_risk(b.distinct_orders, b.details, b.promoters), "refund_risk")
+    # the orders are read by several passes (time split, rates, features): materialized once
+    orders = b.distinct_orders.checkpoint()
+    return _keep(spark, models.refund_risk(orders, b.details, b.promoters), "refund_risk")
 
 
 def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each profile orders again within 90 days."""
     b = build(spark, source_dir)
-    return _keep(spark, models.repeat_purchase(b.placed, b.profiles, days=90), "repeat_purchase")
+    return _keep(spark, models.repeat_purchase(_placed(b), b.profiles, days=90), "repeat_purchase")
 
 
 def lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast payable spend per profile over the next year."""
     b = build(spark, source_dir)
-    return _keep(spark, models.lifetime_value(b.placed, b.profiles, days=365), "lifetime_value")
+    return _keep(spark, models.lifetime_value(_placed(b), b.profiles, days=365), "lifetime_value")
 
 
 def project_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
