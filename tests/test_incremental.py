@@ -1,5 +1,5 @@
 """Change feeds, JSON batches, bulk export and deltas, checked against
-brute-force versions, exact round trips and the reference SQL."""
+brute-force versions, exact round trips and the SQL stating the results."""
 
 from __future__ import annotations
 

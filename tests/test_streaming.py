@@ -1,4 +1,4 @@
-"""Streaming jobs: final results against the reference SQL, restarts from the
+"""Streaming jobs: final results against the SQL stating their results, restarts from the
 checkpoint after more files arrive, and the watermark's dropping of late rows."""
 
 from __future__ import annotations
