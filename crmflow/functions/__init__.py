@@ -10,6 +10,7 @@ from crmflow.functions.expressions import (
     json_key_truthy,
     json_kind,
     ntz,
+    parse_json,
     phone_from_mobile,
     phone_norm,
     prefixed_key,
@@ -31,6 +32,7 @@ __all__ = [
     "json_key_truthy",
     "json_kind",
     "ntz",
+    "parse_json",
     "phone_from_mobile",
     "phone_norm",
     "prefixed_key",

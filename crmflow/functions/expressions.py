@@ -66,9 +66,8 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def id_present(c: ColumnOrName) -> Column:
-    """True when an id is neither NULL nor 0; never NULL itself."""
-    c = _col(c)
-    return F.coalesce(c != F.lit(0), F.lit(False))
+    """True when an id, a number or text, is neither NULL, 0 nor ''; never NULL itself."""
+    return F.coalesce(~_col(c).cast("string").isin("0", ""), F.lit(False))
 
 
 def prefixed_key(prefix: str, c: ColumnOrName) -> Column:
@@ -84,8 +83,8 @@ def profile_key(id_col: ColumnOrName = "id", guest_col: ColumnOrName = "guest_id
 
 
 def is_from_guest(guest_col: ColumnOrName = "guest_id") -> Column:
-    """True when the guest id is a positive number; NULL, 0 and negatives give false."""
-    return F.coalesce(_col(guest_col) > F.lit(0), F.lit(False))
+    """True when the guest id is a positive number, also as text; anything else gives false."""
+    return F.coalesce(_col(guest_col).try_cast("double") > F.lit(0), F.lit(False))
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
@@ -99,8 +98,10 @@ def phone_from_mobile(mobile: ColumnOrName = "mobile") -> Column:
 
 
 def truncate_amount(c: ColumnOrName) -> Column:
-    """Whole part of a decimal amount, toward zero: 12.90 -> 12, -3.70 -> -3."""
-    return _col(c).cast("bigint")
+    """Whole part of an amount, toward zero: 12.90 -> 12, -3.70 -> -3. Of text, the
+    integer it starts with: ' 12.5 CNY' -> 12; NULL without one."""
+    digits = F.regexp_extract(_col(c).cast("string"), r"^\s*([+-]?\d+)", 1)
+    return F.nullif(digits, F.lit("")).try_cast("bigint")
 
 
 def _json_value_falsy(value_json: Column) -> Column:
@@ -109,6 +110,18 @@ def _json_value_falsy(value_json: Column) -> Column:
     return value_json.isin("null", "false", '""') | numeric_zero
 
 
+def parse_json(json_text: ColumnOrName) -> Column:
+    """The text as a variant, or NULL unless the whole text is one JSON value.
+
+    The parser stops after the first value. Inside an array and as the last value
+    of an object, whatever follows it makes one of the two fail.
+    """
+    text = _col(json_text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(listed & held, F.try_parse_json(text))
+
+
 def json_key_truthy(json_text: ColumnOrName, key: str) -> Column:
     """Whether a JSON object holds ``key`` with a truthy value.
 
@@ -117,7 +130,7 @@ def json_key_truthy(json_text: ColumnOrName, key: str) -> Column:
     text gives false. Keys match exactly; with repeated keys the last one wins
     (the session must allow repeated keys, see ``crmflow.session.JOB_CONF``).
     """
-    value = F.try_variant_get(F.try_parse_json(_col(json_text)), f"$.{key}", "variant")
+    value = F.try_variant_get(parse_json(json_text), f"$.{key}", "variant")
     value_json = F.to_json(value)
     return F.coalesce(~_json_value_falsy(value_json), F.lit(False))
 
@@ -126,7 +139,7 @@ def json_kind(json_text: ColumnOrName) -> Column:
     """Kind of a JSON text: NULL for NULL input, else 'unparsable', 'null',
     'object', 'array', 'string', 'number' or 'boolean'."""
     text = _col(json_text)
-    parsed = F.try_parse_json(text)
+    parsed = parse_json(text)
     schema = F.schema_of_variant(parsed)
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))

@@ -213,11 +213,11 @@ def delivery_error_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return ob.error_breakdown(tables(spark, source_dir).receipts)
 
 
-def latest_delivered_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_delivered_payloads(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per profile, the payload the destination last accepted, merged by key
-    into a delivered-state table."""
+    into the delivered-state table under ``state_dir`` (by default a new one)."""
     t = tables(spark, source_dir)
-    state = DeliveredState(TableStore(spark, fresh_dir(spark, "delivered_state")))
+    state = DeliveredState(TableStore(spark, state_dir or fresh_dir(spark, "delivered_state")))
     return state.merge(ob.latest_delivered(t.outbox, t.receipts))
 
 
@@ -484,23 +484,21 @@ def payment_truncation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Incremental extracts and change feeds
 
-CHANGE_WATERMARK = dt.datetime(2018, 6, 1)
-
-
 def orders_changed_since(
     spark: SparkSession, source_dir: str, watermark: dt.datetime | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Distinct orders updated after the watermark, with the next watermark.
 
     The watermark is the given one, else the last one recorded under
-    ``state_dir``, else ``CHANGE_WATERMARK``. The rows are written first; the
+    ``state_dir``; without either, all orders are returned. The rows are written first; the
     new watermark (their largest ``updated_at``) is recorded only after that
     write has committed, so a stop in between repeats rows but never loses any.
     """
     root = state_dir or fresh_dir(spark, "order_changes")
     marks = WatermarkLog(spark, f"{root}/_watermarks")
-    since = watermark or marks.last("shop_order") or CHANGE_WATERMARK
-    rows = changes.changed_since(tables(spark, source_dir).orders, since)
+    since = watermark or marks.last("shop_order")
+    orders = tables(spark, source_dir).orders
+    rows = changes.changed_since(orders, since) if since else orders.distinct()
     written = spark.read.parquet(TableStore(spark, root).publish(rows, "orders_changed"))
     nxt = written.agg(F.max("updated_at").alias("w")).collect()[0]["w"]
     if nxt is not None:
@@ -559,7 +557,7 @@ def changed_profiles_delta(spark: SparkSession, source_dir: str, run_id: str = D
     """Profiles that are new or differ from what the destination last accepted,
     staged as a new run in a new outbox."""
     t = tables(spark, source_dir)
-    delta = incremental.changed_profiles(build(spark, source_dir).payloads, ob.latest_delivered(t.outbox, t.receipts))
+    delta = incremental.changed_profiles(build(spark, source_dir).payloads, ob.latest_delivered(t.outbox, t.receipts)).checkpoint()
     box = Outbox(spark, fresh_dir(spark, "delta_outbox"))
     box.stage(delta.select("profile_key", "payload"), run_id)
     staged = box.records(run_id).select("profile_key")
@@ -575,29 +573,38 @@ def build_profile_table(spark: SparkSession, source_dir: str, cutoff: dt.datetim
                           t.details, t.bridge, t.categories, t.promoters)
     s = TableStore(spark, table_dir)
     path = s.publish(before.finished.select(*profile_columns()), "customer_profiles")
-    WatermarkLog(spark, f"{table_dir}/_watermarks").record("customer_profiles", cutoff, path)
+    # Rows are taken by time here and by seq later: the first row left out is where the refresh starts.
+    seqs = t.customers.agg(F.min(F.when(F.col("created_at") >= at, F.col("seq") - 1)).alias("out"), F.max("seq").alias("last")).first()
+    _record_marks(spark, table_dir, seqs["last"] if seqs["out"] is None else seqs["out"], cutoff, path)
     return path
 
 
+def _marks(spark: SparkSession, table_dir: str) -> tuple[WatermarkLog, WatermarkLog]:
+    """How far the profile table has come: customers by ``seq``, orders by ``updated_at``."""
+    return WatermarkLog(spark, f"{table_dir}/_customer_marks", "bigint"), WatermarkLog(spark, f"{table_dir}/_order_marks")
+
+
+def _record_marks(spark: SparkSession, table_dir: str, seq: int | None, updated: dt.datetime, path: str) -> None:
+    customers, orders = _marks(spark, table_dir)
+    customers.record("customer_profiles", -1 if seq is None else seq, path)
+    orders.record("customer_profiles", updated, path)
+
+
 def refresh_profile_table(spark: SparkSession, source_dir: str, table_dir: str) -> DataFrame:
     """Rebuild the profiles touched since the table's recorded cutoff from all
-    rows, merge them in by key, publish the merged table and record the new
-    cutoff (the newest change time seen)."""
+    rows, merge them in by key, publish the merged table and record the newest
+    customer ``seq`` and order change time seen."""
     s = TableStore(spark, table_dir)
-    marks = WatermarkLog(spark, f"{table_dir}/_watermarks")
-    cutoff = marks.last("customer_profiles")
-    if cutoff is None:
+    last_seq, cutoff = (m.last("customer_profiles") for m in _marks(spark, table_dir))
+    if last_seq is None or cutoff is None:
         raise FileNotFoundError(f"no profile table with a cutoff under {table_dir}")
     b = build(spark, source_dir)
-    keys = incremental.touched_keys(b, cutoff)
+    keys = incremental.touched_keys(b, last_seq, cutoff).checkpoint()
     merged = incremental.merge_profiles(s.read("customer_profiles"), incremental.rebuild(b, keys), keys)
     path = s.publish(merged, "customer_profiles")
-    newest = [r["w"] for r in b.customers.agg(F.max("created_at").alias("w")).collect()] + [
-        r["w"] for r in b.orders.agg(F.max("updated_at").alias("w")).collect()
-    ]
-    newest = [w for w in newest if w is not None]
-    # The next refresh starts strictly after every change now included.
-    marks.record("customer_profiles", max(newest) + dt.timedelta(microseconds=1) if newest else cutoff, path)
+    seq = b.customers.agg(F.max("seq")).first()[0]
+    updated = b.orders.agg(F.max("updated_at")).first()[0]
+    _record_marks(spark, table_dir, last_seq if seq is None else seq, updated or cutoff, path)
     return spark.read.parquet(path)
 
 
@@ -657,6 +664,7 @@ def project_co_purchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     shared_dir(spark)
     b = build(spark, source_dir)
     pairs = sales.co_purchased_project_pairs(b.details, b.order_keys, min_support=1)
+    pairs = pairs.checkpoint()
     edges = pairs.select(F.col("project_a").alias("a"), F.col("project_b").alias("b"), F.col("buyers").cast("double").alias("w"))
     return graphs.pagerank(edges).select(F.col("node").alias("project_id"), "rank")
 

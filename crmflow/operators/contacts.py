@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions import email_norm, phone_norm
-from crmflow.functions.expressions import _json_value_falsy
+from crmflow.functions.expressions import _json_value_falsy, parse_json
 
 
 def normalized_contacts(profiles: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def shared_contacts(contacts: DataFrame) -> DataFrame:
 def provider_census(winners: DataFrame) -> DataFrame:
     """Per top-level tpps key (exact case): profiles carrying it, and how many
     of them hold a truthy value. A repeated key counts once, its last value."""
-    parsed = F.try_parse_json("tpps")
+    parsed = parse_json("tpps")
     as_map = F.try_variant_get(parsed, "$", "map<string,variant>")
     entries = winners.select("profile_key", F.explode(as_map).alias("provider", "value"))
     truthy = ~_json_value_falsy(F.to_json("value"))

@@ -115,4 +115,6 @@ def pagerank(
         ranks = ranks.select("node", "rank")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
     return ranks

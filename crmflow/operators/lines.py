@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.session import small_side
 
 
 def project_category_slugs(bridge: DataFrame, categories: DataFrame) -> DataFrame:
     """``(project_id, category_slug)`` for every bridge row; a NULL or unknown
     category id, or a NULL slug, gives a NULL slug. Repeated links collapse."""
-    cats = small_side(categories.select(F.col("id").alias("category_id"), F.col("slug").alias("category_slug")))
+    cats = categories.select(F.col("id").alias("category_id"), F.col("slug").alias("category_slug"))
     return bridge.join(cats, "category_id", "left").select("project_id", "category_slug").distinct()
 
 
@@ -28,11 +27,11 @@ def order_lines(
     lines = details.select(
         F.col(detail_order_key).alias("_order_id"), "project_id", "project_slug"
     )
-    cats = small_side(categories.select(F.col("id").alias("_cat_id"), F.col("slug").alias("category_slug")))
+    cats = categories.select(F.col("id").alias("_cat_id"), F.col("slug").alias("category_slug"))
     o = orders.select(F.col("id").alias("order_id"), "customer_id", "guest_id")
     return (
         o.join(lines, o.order_id == lines._order_id, "left")
-        .join(small_side(bridge), "project_id", "left")
+        .join(bridge, "project_id", "left")
         .join(cats, F.col("category_id") == F.col("_cat_id"), "left")
         .select("order_id", "customer_id", "guest_id", "project_slug", "category_slug")
     )
@@ -41,7 +40,7 @@ def order_lines(
 def order_promoter_lines(orders: DataFrame, promoters: DataFrame) -> DataFrame:
     """Orders with the raw username of their promoter; orders whose promoter is
     NULL or unknown are left out. Repeated order rows are kept."""
-    p = small_side(promoters.select(F.col("id").alias("_pid"), F.col("username").alias("promoter_username")))
+    p = promoters.select(F.col("id").alias("_pid"), F.col("username").alias("promoter_username"))
     return orders.join(p, orders.promoter_id == p._pid, "inner").select(
         "customer_id",
         "guest_id",

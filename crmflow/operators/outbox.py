@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.functions.expressions import json_kind
+from crmflow.functions.expressions import json_kind, parse_json
 
 RECORD = ["run_id", "profile_key"]
 
@@ -96,7 +96,7 @@ def final_outcome(receipts: DataFrame) -> DataFrame:
 
 def error_code(error) -> F.Column:
     """``errors[0].code`` of a JSON error body, else 'other'."""
-    parsed = F.try_parse_json(error)
+    parsed = parse_json(error)
     code = F.try_variant_get(parsed, "$.errors[0].code", "string")
     return F.when(json_kind(error) == F.lit("object"), F.coalesce(code, F.lit("other"))).otherwise(F.lit("other"))
 

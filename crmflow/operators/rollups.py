@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from crmflow.functions import sorted_set_with_null, truncate_amount
 from crmflow.operators.lines import project_category_slugs
 from crmflow.options import ProfileOptions
-from crmflow.session import small_side
 
 
 def _tag_set(values: Column, name: str, drop_null: bool) -> list[Column]:
@@ -41,7 +40,7 @@ def keyed_lines(
     """``(*keys, id, project_slug, category_slug)``: distinct orders joined to
     their lines and the categories of each line's project, left joins all."""
     lines = details.select(F.col(detail_order_key).alias("id"), "project_id", "project_slug")
-    slugs = small_side(project_category_slugs(bridge, categories))
+    slugs = project_category_slugs(bridge, categories)
     return (
         orders.select(*keys, "id")
         .join(lines, "id", "left")
@@ -103,7 +102,7 @@ def status_rollup(
     and is NULL when any payable order lacks a payment. Promoter names are
     lower-cased, NULL names skipped.
     """
-    p = small_side(promoters.select(F.col("id").alias("_pid"), F.col("username").alias("_username")))
+    p = promoters.select(F.col("id").alias("_pid"), F.col("username").alias("_username"))
     rows = placed.join(p, placed.promoter_id == p._pid, options.promoter_join)
     deleted = F.col("deleted_at") if "deleted_at" in placed.columns else None
     bucket = status_bucket(F.col("status"), deleted)

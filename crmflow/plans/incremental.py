@@ -13,27 +13,27 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.functions import id_present, ntz, prefixed_key
+from crmflow.functions import id_present, ntz, parse_json, prefixed_key
 from crmflow.operators import identity
 from crmflow.plans.profiles import ProfileBuild, attach_rollups, profile_columns
 from crmflow.operators import rollups
 
 
-def touched_keys(build: ProfileBuild, cutoff: dt.datetime) -> DataFrame:
-    """Profile keys whose profile may differ between the rows before ``cutoff``
-    and all rows: keys of new customer rows, every key a new customer row can
+def touched_keys(build: ProfileBuild, last_seq: int, cutoff: dt.datetime) -> DataFrame:
+    """Profile keys whose profile may differ between the stored table
+    and all rows. Customer rows after ``last_seq`` are new, and orders updated at or
+    after ``cutoff``: keys of new customer rows, every key a new customer row can
     move guest orders from or to (the guest key and the guest id's alias
-    before and after), and the keys of orders updated at or after the cutoff.
+    before and after), and the keys of new orders.
     """
-    at = ntz(cutoff)
-    new_customers = build.customers.where(F.col("created_at") >= at)
+    new_customers = build.customers.where(F.col("seq") > last_seq)
     own = identity.with_profile_key(new_customers).select("profile_key")
     claimed = new_customers.where(id_present("id") & id_present("guest_id")).select("guest_id").distinct()
-    old_aliases = identity.guest_alias_map(build.customers.where(F.col("created_at") < at))
+    old_aliases = identity.guest_alias_map(build.customers.where(F.col("seq") <= last_seq))
     moved_from = claimed.join(old_aliases, "guest_id").select(F.col("alias_key").alias("profile_key"))
     moved_to = claimed.join(build.aliases, "guest_id").select(F.col("alias_key").alias("profile_key"))
     guest_keys = claimed.select(prefixed_key("gid", "guest_id").alias("profile_key"))
-    new_orders = build.keyed_orders.where(F.col("updated_at") >= at).select("profile_key")
+    new_orders = build.keyed_orders.where(F.col("updated_at") >= ntz(cutoff)).select("profile_key")
     return own.unionByName(moved_from).unionByName(moved_to).unionByName(guest_keys).unionByName(new_orders).distinct()
 
 
@@ -62,7 +62,7 @@ def merge_profiles(stored: DataFrame, rebuilt: DataFrame, keys: DataFrame) -> Da
 def canonical_json(text) -> F.Column:
     """JSON text in a canonical form (keys sorted, no spacing), or NULL when it
     does not parse; two texts holding the same JSON value compare equal."""
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(parse_json(text))
 
 
 def changed_profiles(payloads: DataFrame, delivered: DataFrame) -> DataFrame:

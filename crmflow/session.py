@@ -1,4 +1,4 @@
-"""Session settings, the shared work folder and size-checked broadcasts."""
+"""Session settings and the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings the jobs rely on. Variant parsing must accept repeated JSON keys
 # (the last one wins), and AQE re-plans joins and splits skewed partitions.
@@ -60,21 +59,3 @@ def is_local_path(path: str) -> bool:
 
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def makedirs(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A join side left to the planner's size check.
-
-    Spark broadcasts a join side only when its estimated size (file sizes of
-    the scanned columns, or the measured size of a finished shuffle under AQE)
-    is below ``spark.sql.autoBroadcastJoinThreshold``; beyond it the join stays
-    a shuffle join, which AQE splits where a key is skewed. A fixed dimension
-    (categories, promoters) passes the check; a table that grows with the data
-    falls back on its own. No extra job is run to count rows.
-    """
-    return df

@@ -22,7 +22,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.session import small_side
 from crmflow.sources.schemas import SYNC_OUTBOX, SYNC_RECEIPT
 
 
@@ -31,6 +30,11 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+# Declared, since Spark would read the folder name of a run called 007 as a number.
+STAGED = "profile_key string, payload string, staged_at timestamp_ntz, run_id string, stage_id string"
+COMMITS = "run_id string, stage_id string, committed_at timestamp_ntz"
+
+
 class Outbox:
     """Staged profile records keyed by ``(run_id, profile_key)``."""
 
@@ -73,12 +77,10 @@ class Outbox:
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.commits_path)
+            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
         except Exception as exc:
             if _missing(exc):
-                return self.spark.createDataFrame(
-                    [], "run_id string, stage_id string, committed_at timestamp_ntz"
-                )
+                return self.spark.createDataFrame([], COMMITS)
             raise
 
     def current_stages(self) -> DataFrame:
@@ -88,7 +90,7 @@ class Outbox:
     def records(self, run_id: str | None = None) -> DataFrame:
         """Visible outbox rows (``run_id, profile_key, payload, staged_at``)."""
         try:
-            data = self.spark.read.parquet(self.data_path)
+            data = self.spark.read.schema(STAGED).parquet(self.data_path)
         except Exception as exc:
             if _missing(exc):
                 return self.spark.createDataFrame([], SYNC_OUTBOX)
@@ -97,7 +99,7 @@ class Outbox:
         if run_id is not None:
             data = data.where(F.col("run_id") == F.lit(run_id))
             stages = stages.where(F.col("run_id") == F.lit(run_id))
-        visible = data.join(small_side(stages), ["run_id", "stage_id"], "left_semi")
+        visible = data.join(stages, ["run_id", "stage_id"], "left_semi")
         return visible.select(*SYNC_OUTBOX.fieldNames())
 
     def is_staged(self, run_id: str) -> bool:

@@ -47,13 +47,15 @@ class WatermarkLog:
     watermark and writes the same rows again rather than skipping them.
     """
 
-    def __init__(self, spark, path: str):
+    def __init__(self, spark, path: str, kind: str = "timestamp_ntz"):
+        """``kind`` is the SQL type of the watermarks."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.kind = kind
 
     def record(self, name: str, watermark, rows_path: str | None = None) -> None:
         row = self.spark.createDataFrame(
-            [(name, watermark, rows_path)], "name string, watermark timestamp_ntz, rows_path string"
+            [(name, watermark, rows_path)], f"name string, watermark {self.kind}, rows_path string"
         ).withColumn("recorded_at", F.localtimestamp())
         row.coalesce(1).write.mode("append").parquet(self.path)
 

@@ -117,7 +117,9 @@ def profile_order_counters(
     orders = feed(spark, orders_path, SHOP_ORDER, max_files_per_trigger).dropDuplicates(["id"])
     guest_only = ~id_present("customer_id") & id_present("guest_id")
     placed = (
-        orders.join(aliases.withColumnRenamed("guest_id", "_g"), guest_only & (F.col("guest_id") == F.col("_g")), "left")
+        # Orders that need no alias join by their own id, which no alias has, so they spread over all tasks.
+        orders.withColumn("_g", F.when(guest_only, F.col("guest_id").cast("string")).otherwise(F.concat(F.lit("order "), "id")))
+        .join(aliases.select(F.col("guest_id").cast("string").alias("_g"), "alias_key"), "_g", "left")
         .withColumn(
             "profile_key",
             F.when(id_present("customer_id"), prefixed_key("uid", "customer_id"))

@@ -3,6 +3,7 @@ brute-force versions, exact round trips and the SQL stating the results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from crmflow.operators import outbox as ob
 from crmflow.plans import incremental
 from crmflow.session import fresh_dir
 from crmflow.sinks.export import JsonLinesExport
+from crmflow.sinks.outbox import Outbox
 from crmflow.sinks.state import CurrentTable
 from crmflow.sinks.tables import TableStore
 from crmflow.sources.schemas import SHOP_CUSTOMER
@@ -119,3 +121,35 @@ def test_delta_skips_unchanged_payloads(spark):
         F.udf(lambda p: json.dumps(dict(reversed(list(json.loads(p).items()))), indent=1))("payload").alias("payload"),
     )
     assert incremental.changed_profiles(payloads, reordered).count() == 0
+
+
+def test_refresh_after_rows_in_any_time_order(spark, tmp_path):
+    """Customers and orders that arrive later are found whatever the other table's newest time is."""
+    source = data_dir("odd")
+    part = tmp_path / "part"
+    full = jobs.tables(spark, source)
+    for name in ("order_detail", "project_to_category", "category", "promoter"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{part}/{name}.parquet")
+    last = full.customers.agg(F.max("seq")).first()[0]
+    # Customers in the order of seq, whatever their dates; orders in the order of their changes.
+    full.customers.where(F.col("seq") <= last // 2).write.parquet(f"{part}/shop_customer.parquet")
+    middle = dt.datetime(2018, 3, 1)
+    full.orders.where(F.col("updated_at") < middle).write.parquet(f"{part}/shop_order.parquet")
+    table = str(tmp_path / "table")
+    jobs.build_profile_table(spark, str(part), dt.datetime(2017, 6, 1), table)
+    jobs.refresh_profile_table(spark, str(part), table)
+    again = jobs.refresh_profile_table(spark, source, table)
+    assert diff(again, (PKG / "plans/customer_profiles.sql").read_text(), source) == ""
+
+
+def test_first_extract_without_a_watermark_has_all_orders(spark):
+    source = data_dir("odd")
+    assert jobs.orders_changed_since(spark, source).count() == jobs.tables(spark, source).orders.distinct().count()
+
+
+@pytest.mark.parametrize("run_id", ["007", "2018-12-29"])
+def test_run_names_stay_text(spark, run_id):
+    assert jobs.outbox_stage(spark, data_dir("odd"), run_id).count() > 0
+    box = Outbox(spark, fresh_dir(spark, "named"))
+    box.stage(spark.createDataFrame([("uid1", "{}")], "profile_key string, payload string"), run_id)
+    assert box.is_staged(run_id) and [r["run_id"] for r in box.records(run_id).collect()] == [run_id]
