@@ -32,7 +32,7 @@ MIN_SHARE = 1e-6
 # Log-likelihood gain in nats that a longer context must bring over all its uses.
 MIN_GAIN = 12.0
 # Words above this share of all tokens, at most 1 / COMMON_SHARE, go to every task.
-COMMON_SHARE = 1e-5
+COMMON_SHARE = 1e-6
 
 
 def text_words(text: str) -> list[bytes]:
@@ -161,6 +161,35 @@ class SuffixTree:
         return np.log10(p)
 
 
+class CachedScores:
+    """``SuffixTree.log10`` with a table of the last gram seen in each of its slots,
+    since few different grams make up most of a text."""
+
+    SLOT_BITS = 21
+
+    def __init__(self, tree: SuffixTree):
+        self.tree = tree
+        self.grams = np.full(1 << self.SLOT_BITS, -1, dtype=np.int64)
+        self.scores = np.zeros(1 << self.SLOT_BITS)
+
+    def _slots(self, grams: np.ndarray) -> np.ndarray:
+        mixed = grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - self.SLOT_BITS)).view(np.int64)
+
+    def log10(self, grams: np.ndarray) -> np.ndarray:
+        slots = self._slots(grams)
+        out = self.scores[slots]
+        new = np.flatnonzero(self.grams[slots] != grams)
+        if len(new):
+            kinds, place = np.unique(grams[new], return_inverse=True)
+            scores = self.tree.log10(kinds)
+            out[new] = scores[place]
+            # Two grams may share a slot: the pair is read back from one index.
+            slots, first = np.unique(self._slots(kinds), return_index=True)
+            self.grams[slots], self.scores[slots] = kinds[first], scores[first]
+        return out
+
+
 def grow_tree(grams: DataFrame) -> SuffixTree:
     """The suffix tree of the counted ``(gram, n)``. Only contexts above
     ``MIN_SHARE`` reach the driver."""
@@ -199,12 +228,12 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, common = shared.value
+        scores = CachedScores(tree)
         for batch in batches:
             words = [text_words(t) for t in batch["text"]]
             score = np.zeros(len(words))
             for grams, owner in _segments(words):
-                kinds, place = np.unique(grams, return_inverse=True)
-                score += np.bincount(owner, tree.log10(kinds)[place], len(words))
+                score += np.bincount(owner, scores.log10(grams), len(words))
             out: list[tuple] = []
             for row, doc_id, text, s in zip(batch["row"], batch["doc_id"], words, score):
                 base, known = common.get(END, 0.0), int(END in common)
