@@ -206,7 +206,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
             same = [_set_key(s) == bytes(k) for s, k in zip(found, batch["set_key"])]
             yield batch[["component", "node", "copies"]].assign(shingles=[s.view(np.int64) for s in found])[same]
 
-    texts = texts_in_batches(docs).withColumn("key", key).join(wanted, "key").select("component", "node", "copies", "set_key", "text")
+    # The candidates grow with the corpus, so at no size do they go to every task.
+    texts = texts_in_batches(docs).withColumn("key", key).join(wanted.hint("merge"), "key").select("component", "node", "copies", "set_key", "text")
     full = materialize(texts.mapInPandas(read, "component long, node long, copies long, shingles array<long>"), "shingles")
     linked = materialize(_compare(full, threshold), "links")
     classes = connected_components(linked.select("node"), linked.select(F.col("node").alias("u"), F.col("root").alias("v")))
