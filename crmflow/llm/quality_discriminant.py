@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmflow.llm.common import small_batches, text_or_empty, texts_in_batches
+from crmflow.llm.common import small_batches, text_or_empty
 
 STATISTICS = (
     "words", "word_length", "capitals", "symbols", "marks", "digits", "bars", "distinct_words", "repeated_neighbours",
@@ -76,20 +76,27 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
-def fit_discriminant(labelled: DataFrame) -> Discriminant:
-    """Fit on every row of ``labelled(text, quality)`` whose quality is 0 or 1. Tasks
+def fit_discriminant(docs: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit on every document of ``docs(doc_id, text)`` that ``labels(doc_id, quality)``
+    marks with 0 or 1. Labels meet the statistics, so no text is shuffled, and tasks
     send only sums, whose number depends on the statistics alone."""
     size = len(STATISTICS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, 1 + size, 1 + size))
         for batch in batches:
-            for quality, text in zip(batch["quality"], batch["text"]):
-                x = np.r_[1.0, text_statistics(text)]
+            for quality, x in zip(batch["quality"], batch["x"]):
+                x = np.r_[1.0, x]
                 total[int(quality)] += np.outer(x, x)
         yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
-    rows = texts_in_batches(labelled.where("quality IN (0, 1)").withColumn("doc_id", F.lit(None)), F.col("quality"))
+    @F.pandas_udf("array<double>")
+    def statistics(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_statistics(t) for t in texts], dtype=object)
+
+    small_batches(docs)
+    marked = labels.where("quality IN (0, 1)").select("doc_id", "quality")
+    rows = docs.select("doc_id", statistics(text_or_empty()).alias("x")).join(marked, "doc_id").select("quality", "x")
     sums = rows.mapInPandas(run, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
     total = np.zeros(2 * (1 + size) ** 2)
     for r in sums:
@@ -98,10 +105,9 @@ def fit_discriminant(labelled: DataFrame) -> Discriminant:
     return Discriminant(total[:, 0, 0], total[:, 0, 1:], total[:, 1:, 1:])
 
 
-def quality_of(text: Column, labelled: DataFrame) -> Column:
-    """The probability that each text is good, learned from ``labelled(text, quality)``.
-    A null text is scored as an empty one. Without labels every score is 0.5."""
-    shared = labelled.sparkSession.sparkContext.broadcast(fit_discriminant(labelled))
+def quality_of(text: Column, model: Discriminant, spark: SparkSession) -> Column:
+    """The probability that each text is good; a null text is scored as an empty one."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
@@ -111,18 +117,20 @@ def quality_of(text: Column, labelled: DataFrame) -> Column:
     return score(text_or_empty(text))
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``(doc_id, score, predicted)`` for each row of ``docs(doc_id, text)``, see
-    ``quality_of``. ``predicted`` is 1 from ``threshold`` on. Labels other than 0 and 1 are
-    left out. Repeated rows and null ids give a row each; further columns are ignored;
-    an empty table gives no rows."""
-    small_batches(docs)
-    scored = docs.select("doc_id", quality_of(F.col("text"), labelled).alias("score"))
+def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``(doc_id, score, predicted)`` for each row of ``docs(doc_id, text)``, learned from
+    the documents of ``training`` that ``labels`` marks, see ``fit_discriminant``.
+
+    ``predicted`` is 1 from ``threshold`` on. Without labels every score is 0.5.
+    Repeated rows and null ids give a row each; further columns are ignored; an empty
+    table gives no rows."""
+    model = fit_discriminant(training, labels)
+    scored = docs.select("doc_id", quality_of(F.col("text"), model, docs.sparkSession).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all columns."""
-    small_batches(docs)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), quality_of(F.col("text"), labelled).alias("score"))
-    return rows.where(F.col("score") >= threshold).select("row.*")
+    model = fit_discriminant(docs, labels)
+    score = quality_of(F.col("text"), model, docs.sparkSession)
+    return docs.select(F.struct(*docs.columns).alias("row"), score.alias("score")).where(F.col("score") >= threshold).select("row.*")

@@ -80,7 +80,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from labels in three of four folds."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
-    scored = quality_discriminant.score_quality(docs, docs.select("doc_id", "text").where(~held_out("doc_id", 4)).join(labels, "doc_id"))
+    scored = quality_discriminant.score_quality(docs, docs.where(~held_out("doc_id", 4)), labels)
     return scored.select("doc_id", held_out("doc_id", 4).alias("held_out"), "score", "predicted")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -42,17 +43,18 @@ class WordTokenizer:
         self.cache: dict[str, bytes] = {}
         self.words = re.compile(r"[^ \t\r\n]+")
 
-    def _word(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) < 64:
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
         words = self.words.findall(text)
-        return b"".join([self._word(w) if ids is None else ids for w, ids in zip(words, map(self.cache.get, words))])
+        found = list(map(self.cache.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {w: array("I", c.ids).tobytes() for w, c in zip(new, coded)}
+            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
+            if len(self.cache) >= CACHED_WORDS:
+                self.cache.clear()
+            self.cache.update((w, ids) for w, ids in fresh.items() if len(w) < 64)
+        return b"".join(found)
 
 
 def tokenized_pieces(docs: DataFrame, model: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
