@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that resemble those labelled as bad."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    return quality_discriminant.drop_low_quality(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality_discriminant.drop_low_quality(docs, labels)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
