@@ -31,9 +31,17 @@ BLOCK_PIECES = 4096
 FULL_ENOUGH = 0.995
 
 
+# Where the tokenizer cuts lower-cased text of the characters in LATIN: short
+# endings, runs of letters, single digits and runs of other signs.
+LATIN = re.compile(r"[\t\n\r -~À-ÖØ-öø-ÿ]*")
+LATIN_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+WORDS = re.compile(r"[^ \t\r\n]+")
+
+
 class WordTokenizer:
-    """Ids of texts as little-endian 32-bit bytes, for a tokenizer that never
-    joins across white space; words are cached."""
+    """Ids of texts as little-endian 32-bit bytes, for a tokenizer that lower-cases
+    text and never joins across white space or the cuts of LATIN_PARTS. Parts are
+    cached: without capitals and punctuation, words repeat more often."""
 
     def __init__(self, model: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -41,20 +49,25 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.cache: dict[str, bytes] = {}
-        self.words = re.compile(r"[^ \t\r\n]+")
+
+    def split(self, text: str) -> list[str]:
+        # Control strings such as <|endoftext|> are one token, so they stay in their word.
+        if "<|" not in text and LATIN.fullmatch(text):
+            return LATIN_PARTS.findall(text.lower())
+        return WORDS.findall(text)
 
     def encode(self, text: str) -> bytes:
-        words = self.words.findall(text)
-        found = list(map(self.cache.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {w: array("I", c.ids).tobytes() for w, c in zip(new, coded)}
-            found = [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            self.cache.update((w, ids) for w, ids in fresh.items() if len(w) < 64)
-        return b"".join(found)
+        parts = self.split(text)
+        if len(self.cache) >= CACHED_WORDS:
+            self.cache.clear()
+        new = list(set(parts).difference(self.cache))
+        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.cache.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
+        ids = b"".join(map(self.cache.__getitem__, parts))
+        for word in new:
+            if len(word) >= 64:
+                del self.cache[word]
+        return ids
 
 
 def tokenized_pieces(docs: DataFrame, model: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
