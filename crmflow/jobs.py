@@ -9,6 +9,7 @@ rejected rows) publish it under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from crmflow.operators import (
 )
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental, models, sync
-from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, profile_columns
+from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, full_payload, profile_columns
 from crmflow.session import configure, fresh_dir, shared_dir
 from crmflow.sinks.outbox import Outbox, ReceiptLog
 from crmflow.sinks.export import JsonLinesExport
@@ -176,14 +177,32 @@ def pair_purchase_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 # Outbox and receipts
 
 
-def outbox_latest_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The outbox compacted to one current staging per run and key; the compacted
-    outbox is published as the outbox's new version."""
-    compacted = ob.latest_staging(tables(spark, source_dir).outbox)
-    s = store(spark)
-    return spark.read.parquet(s.publish(compacted, "sync_outbox_compacted", partition_by=["run_id"])).select(
-        "run_id", "profile_key", "payload", "staged_at", "stagings"
-    )
+def _open_outbox(spark: SparkSession, source_dir: str, outbox_dir: str | None) -> Outbox:
+    """The outbox under ``outbox_dir``, or a new one that holds the ``sync_outbox`` extract."""
+    if outbox_dir:
+        return Outbox(spark, outbox_dir)
+    box = Outbox(spark, fresh_dir(spark, "outbox"))
+    box.rewrite(tables(spark, source_dir).outbox)
+    return box
+
+
+def outbox_latest_staging(spark: SparkSession, source_dir: str, outbox_dir: str | None = None) -> DataFrame:
+    """Compact the outbox to one current staging per run and key; returns what it now holds."""
+    configure(spark)
+    box = _open_outbox(spark, source_dir, outbox_dir)
+    compacted = ob.latest_staging(box.records()).checkpoint()
+    box.rewrite(compacted)
+    return compacted.select("run_id", "profile_key", "payload", "staged_at", "stagings")
+
+
+def outbox_retention_compaction(spark: SparkSession, source_dir: str, outbox_dir: str | None = None) -> DataFrame:
+    """Bound the outbox across runs: keep each profile's last delivered staging,
+    and its newest one if that still awaits delivery."""
+    receipts = tables(spark, source_dir).receipts
+    box = _open_outbox(spark, source_dir, outbox_dir)
+    kept = ob.retained(box.records(), receipts).checkpoint()
+    box.rewrite(kept)
+    return kept
 
 
 def outbox_ack(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,6 +280,18 @@ def outbox_stage(spark: SparkSession, source_dir: str, run_id: str = TEST_RUN_ID
     return box.records(run_id).select("run_id", "profile_key", "payload")
 
 
+def stage_full_records(
+    spark: SparkSession, source_dir: str, run_id: str, unused_fields: Collection[str] = ()
+) -> DataFrame:
+    """Stage every finished profile under ``run_id`` with all columns of its customer
+    row, apart from ``unused_fields``."""
+    b = build(spark, source_dir)
+    customers = spark.read.parquet(_table_path(source_dir, "shop_customer"))
+    box = Outbox(spark, fresh_dir(spark, "outbox"))
+    sync.stage_payloads(box, full_payload(b.finished, customers, unused_fields), run_id)
+    return box.records(run_id).select("run_id", "profile_key", "payload")
+
+
 def full_sync_run_with(
     spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = TEST_RUN_ID
 ) -> DataFrame:
@@ -478,8 +509,9 @@ def payment_truncation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact versus truncated payable spend per profile, over the status roll-up's orders."""
     b = build(spark, source_dir)
     promoters = b.promoters.select(F.col("id").alias("promoter_id"))
-    counted = b.placed.where(sales.payable()).join(promoters, "promoter_id", "left_semi")
-    return sales.payment_truncation_audit(counted)
+    counted = b.keyed_orders.where(sales.payable()).join(promoters, "promoter_id", "left_semi")
+    # Summed before profiles are looked up, so a profile with very many orders is one row in that join.
+    return sales.payment_truncation_audit(counted).join(b.profiles.select("profile_key"), "profile_key", "left_semi")
 
 
 # Incremental extracts and change feeds

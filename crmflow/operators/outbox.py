@@ -28,6 +28,20 @@ def latest_staging(outbox: DataFrame) -> DataFrame:
     )
 
 
+def retained(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The stagings worth keeping across runs, with their ``state``: per profile the
+    newest one that was delivered, and the newest of all if it still awaits delivery.
+    Older undelivered ones are replaced by a newer one."""
+    acked = receipts.where(F.col("ok")).select(*RECORD).distinct().withColumn("_ok", F.lit("delivered"))
+    marked = latest_staging(outbox).join(acked, RECORD, "left").withColumn("state", F.coalesce("_ok", F.lit("pending")))
+    staging, order = F.struct("run_id", "payload", "staged_at", "state"), F.struct("staged_at", "run_id")
+    newest = marked.groupBy("profile_key").agg(
+        F.max_by(staging, order).alias("_last"), F.max_by(staging, F.when(F.col("_ok").isNotNull(), order)).alias("_sent")
+    )
+    kept = F.explode(F.array_distinct(F.array_compact(F.array("_last", "_sent")))).alias("_s")
+    return newest.select("profile_key", kept).select("_s.run_id", "profile_key", "_s.payload", "_s.staged_at", "_s.state")
+
+
 def receipt_stats(receipts: DataFrame) -> DataFrame:
     """Per (run_id, profile_key) of the receipts: ok and failed counts, first and
     last ok time, largest attempt and distinct attempts."""

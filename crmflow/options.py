@@ -44,18 +44,6 @@ PAYABLE_STATUSES: tuple[str, ...] = ("paid", "delivered", "completed")
 # Statuses that mean the order went into a refund.
 REFUND_STATUSES: tuple[str, ...] = ("refund_pending", "refunded", "refund_failed")
 
-# Top-level customer columns that are derived into the profile and then dropped.
-DROP_FIELDS: tuple[str, ...] = (
-    "id",
-    "guest_id",
-    "first_name",
-    "last_name",
-    "mobile",
-    "tpps",
-    "password",
-    "seq",
-)
-
 
 @dataclass(frozen=True)
 class ProfileOptions:

@@ -59,20 +59,24 @@ def merge_profiles(stored: DataFrame, rebuilt: DataFrame, keys: DataFrame) -> Da
     return kept.select(*rebuilt.columns).unionByName(rebuilt)
 
 
-def canonical_json(text) -> F.Column:
-    """JSON text in a canonical form (keys sorted, no spacing), or NULL when it
-    does not parse; two texts holding the same JSON value compare equal."""
-    return F.to_json(parse_json(text))
+def _members(text: str) -> F.Column:
+    """The members of a JSON object in the order of their names, or NULL for any other text."""
+    return F.try_variant_get(parse_json(text), "$", "map<string,variant>")
 
 
 def changed_profiles(payloads: DataFrame, delivered: DataFrame) -> DataFrame:
     """``(profile_key, change, payload)`` for profiles that are new or whose
     payload differs, as JSON, from the one last delivered; an unparsable
-    delivered payload counts as different."""
-    last = delivered.select("profile_key", canonical_json(F.col("payload")).alias("_sent"), F.lit(True).alias("_has"))
+    delivered payload counts as different. Where the destination stored no
+    ``updated_at``, that member is not compared."""
+    sent = _members("payload")
+    last = delivered.select(
+        "profile_key", F.to_json(sent).alias("_sent"), F.map_contains_key(sent, "updated_at").alias("_dated"), F.lit(True).alias("_has")
+    )
     joined = payloads.join(last, "profile_key", "left")
+    compared = F.map_filter(_members("payload"), lambda name, _: F.col("_dated") | (name != F.lit("updated_at")))
     change = (
         F.when(F.col("_has").isNull(), F.lit("new"))
-        .when(F.col("_sent").isNull() | (canonical_json(F.col("payload")) != F.col("_sent")), F.lit("changed"))
+        .when(F.col("_sent").isNull() | (F.to_json(compared) != F.col("_sent")), F.lit("changed"))
     )
     return joined.select("profile_key", change.alias("change"), "payload").where(F.col("change").isNotNull())

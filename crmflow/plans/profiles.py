@@ -8,6 +8,7 @@ exchanges instead of recomputing them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,6 +20,7 @@ from crmflow.functions import (
     is_from_guest,
     json_key_truthy,
     phone_from_mobile,
+    profile_key,
     render_tags,
     to_json_keep_nulls,
 )
@@ -105,11 +107,9 @@ def attach_rollups(
     )
 
 
-def profile_payload(profiles: DataFrame, options: ProfileOptions = ProfileOptions()) -> DataFrame:
-    """``(profile_key, payload)``: each profile as the JSON object the CRM takes,
-    with its attribute block nested under ``custom_attributes``; NULLs written
-    as null."""
-    attrs = F.struct(
+def _attributes(options: ProfileOptions) -> F.Column:
+    """The attribute block of a finished profile."""
+    return F.struct(
         "guest_id",
         "is_from_guest",
         "is_oauth_wechat",
@@ -118,12 +118,34 @@ def profile_payload(profiles: DataFrame, options: ProfileOptions = ProfileOption
         "total_payment",
         *TAG_COLUMNS,
         *status_columns(options),
-    )
-    record = F.struct("user_id", "name", "phone", "email", "created_at", "updated_at",
-                      attrs.alias("custom_attributes"))
+    ).alias("custom_attributes")
+
+
+def profile_payload(profiles: DataFrame, options: ProfileOptions = ProfileOptions()) -> DataFrame:
+    """``(profile_key, payload)``: each profile as the JSON object the CRM takes,
+    with its attribute block nested under ``custom_attributes``; NULLs written
+    as null."""
+    record = F.struct("user_id", "name", "phone", "email", "created_at", "updated_at", _attributes(options))
     return profiles.select("profile_key", to_json_keep_nulls(record).alias("payload"))
 
 
+def full_payload(
+    profiles: DataFrame, customers: DataFrame, unused_fields: Collection[str] = (), options: ProfileOptions = ProfileOptions()
+) -> DataFrame:
+    """``(profile_key, payload)`` with every column of the profile's newest customer
+    row, also those this library does not know. The profile's own members replace
+    columns of the same name; ``unused_fields`` are left out last."""
+    row = F.struct(*[F.col(f"`{c}`") for c in customers.columns]).alias("_row")
+    rows = identity.latest_per_key(
+        customers.select(profile_key("id", "guest_id").alias("profile_key"), F.col("seq").alias("_seq"), row)
+        .where(F.col("profile_key").isNotNull()), ["profile_key"], "_seq")
+    own = profiles.select("profile_key", F.struct("user_id", "name", "phone", "created_at", _attributes(options)).alias("_own"))
+    members = {c: F.col("_row")[c] for c in customers.columns}
+    members |= {c: F.col("_own")[c] for c in ("user_id", "name", "phone", "created_at", "custom_attributes")}
+    record = F.struct(*[value.alias(name) for name, value in members.items() if name not in unused_fields])
+    return own.join(rows, "profile_key").select("profile_key", to_json_keep_nulls(record).alias("payload"))
+
+
 @dataclass
 class ProfileBuild:
     """The intermediate tables of one profile build over the six shop tables."""

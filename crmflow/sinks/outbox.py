@@ -8,8 +8,8 @@ Outbox layout under its root folder::
 A staging writes its records under a fresh ``stage_id`` and records the
 commit only after the write has finished, so readers never see a half-staged
 run. Staging a run again writes a new stage and commits it; readers take each
-run's newest committed stage, which replaces the run's rows as a whole. No file
-is ever rewritten or removed.
+run's newest committed stage, which replaces the run's rows as a whole. Compaction
+stages all runs anew under one commit. No file is ever rewritten or removed.
 
 The receipt log is one append-only table of delivery attempts.
 """
@@ -35,6 +35,10 @@ STAGED = "profile_key string, payload string, staged_at timestamp_ntz, run_id st
 COMMITS = "run_id string, stage_id string, committed_at timestamp_ntz"
 
 
+def _new_stage() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 class Outbox:
     """Staged profile records keyed by ``(run_id, profile_key)``."""
 
@@ -56,7 +60,7 @@ class Outbox:
         The rows become visible only when the commit row is written, after the
         data write has succeeded.
         """
-        stage_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        stage_id = _new_stage()
         (
             records.select(
                 F.lit(run_id).alias("run_id"),
@@ -75,6 +79,19 @@ class Outbox:
         )
         return stage_id
 
+    def rewrite(self, records: DataFrame) -> None:
+        """Replace the records of all runs by ``(run_id, profile_key, payload, staged_at)``
+        rows, in one commit. A run without a row left still counts as staged."""
+        stage_id = _new_stage()
+        records.select(*SYNC_OUTBOX.fieldNames(), F.lit(stage_id).alias("stage_id")).write.mode("append").partitionBy(
+            "run_id", "stage_id"
+        ).parquet(self.data_path)
+        written = self.spark.read.schema(STAGED).parquet(self.data_path).where(F.col("stage_id") == stage_id)
+        runs = self.commits().select("run_id").unionByName(written.select("run_id")).distinct()
+        runs.select("run_id", F.lit(stage_id).alias("stage_id"), F.localtimestamp().alias("committed_at")).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.commits_path)
+
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMITS).parquet(self.commits_path)

@@ -106,7 +106,11 @@ def test_delta_matches_brute_force(spark, folder):
     for k, p in fresh.items():
         if k not in sent:
             expected.add((k, "new"))
-        elif parsed(sent[k]) is None or parsed(sent[k]) != json.loads(p):
+            continue
+        old, new = parsed(sent[k]), json.loads(p)
+        if isinstance(old, dict) and "updated_at" not in old:
+            del new["updated_at"]
+        if old != new:
             expected.add((k, "changed"))
     got = {(r["profile_key"], r["change"]) for r in jobs.changed_profiles_delta(spark, source).collect()}
     assert got == expected

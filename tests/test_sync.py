@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.sql import functions as F
+
 from crmflow import jobs
+from crmflow.operators import outbox as ob
 from crmflow.session import fresh_dir
+from crmflow.sinks.outbox import Outbox
 from tests.conftest import data_dir
 
 
@@ -35,3 +41,34 @@ def test_resumable_sync_finishes_a_stopped_run(spark):
     assert (second["pending"], second["sent"], second["done"]) == (0, threes, True)
     third = jobs.resumable_sync_run_with(spark, "/nonexistent", Unreachable(), root).first()
     assert (third["sent"], third["done"]) == (0, True)
+
+
+def test_compaction_replaces_the_outbox_and_is_stable(spark):
+    source = data_dir("odd")
+    t = jobs.tables(spark, source)
+    root = fresh_dir(spark, "compacted")
+    box = Outbox(spark, root)
+    box.rewrite(t.outbox)
+    delivered = sorted(ob.latest_delivered(t.outbox, t.receipts).collect())
+    for job in (jobs.outbox_latest_staging, jobs.outbox_retention_compaction, jobs.outbox_retention_compaction):
+        kept = job(spark, source, outbox_dir=root).select("run_id", "profile_key", "payload", "staged_at")
+        assert sorted(kept.collect()) == sorted(box.records().collect())
+        assert sorted(ob.latest_delivered(box.records(), t.receipts).collect()) == delivered
+    assert {r.run_id for r in t.outbox.collect()} == {r.run_id for r in box.current_stages().collect()}
+
+
+def test_full_records_carry_unknown_columns(spark, tmp_path):
+    source = data_dir("odd")
+    for name in ("shop_order", "order_detail", "project_to_category", "category", "promoter"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    customers = spark.read.parquet(f"{source}/shop_customer.parquet")
+    customers.withColumn("loyalty level", F.col("seq") % 3).write.parquet(f"{tmp_path}/shop_customer.parquet")
+    plain = {r.profile_key: json.loads(r.payload) for r in jobs.build(spark, source).payloads.collect()}
+    rows = {r.seq: r for r in customers.collect()}
+    staged = jobs.stage_full_records(spark, str(tmp_path), "full", ["password", "mobile", "no such field"]).collect()
+    assert len(staged) == len(plain)
+    for r in staged:
+        full = json.loads(r.payload)
+        assert full.items() >= plain[r.profile_key].items()
+        assert full["loyalty level"] == full["seq"] % 3 and full["tpps"] == rows[full["seq"]].tpps
+        assert set(full) == {*customers.columns, *plain[r.profile_key], "loyalty level"} - {"password", "mobile"}
