@@ -56,6 +56,15 @@ def test_packing_is_gapless_and_keeps_all_ids(docs):
     assert len(packed) == len(pieces) and max(ends.values()) <= 512
 
 
+def test_cached_parts_give_the_tokenizer_s_ids():
+    from tokenizers import Tokenizer
+
+    plain, cached = Tokenizer.from_str(word_tokenizer()), sequence_packing.WordTokenizer(word_tokenizer())
+    # Made-up texts around the cuts: short endings, digits, signs, capitals and letters beyond Latin.
+    for text in ["It's 'Tis l'été, WE'LL!'s 1234", "a_b--c...'d", "Straße×2 ÷ ½", "œuvre's", "x<|endoftext|>y", "e\u0301'S", "", *(t or "" for _, t, _ in ROWS)]:
+        assert memoryview(cached.encode(text)).cast("I").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_local_search_reaches_the_fewest_sequences():
     assert len(sequence_packing.pack([6, 5, 5, 4, 4, 3, 3], 10)) == 3
 
