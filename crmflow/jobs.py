@@ -30,11 +30,12 @@ from crmflow.operators import (
 )
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental, models, sync
-from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, full_payload, profile_columns
+from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, full_payload, profile_columns, profile_payload
 from crmflow.session import configure, fresh_dir, shared_dir
-from crmflow.sinks.outbox import Outbox, ReceiptLog
+from crmflow.sinks.buckets import BucketedTable
 from crmflow.sinks.export import JsonLinesExport
-from crmflow.sinks.state import CurrentTable, DeliveredState, WatermarkLog
+from crmflow.sinks.outbox import Outbox, ReceiptLog
+from crmflow.sinks.state import WatermarkLog
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER
@@ -236,7 +237,8 @@ def latest_delivered_payloads(spark: SparkSession, source_dir: str, state_dir: s
     """Per profile, the payload the destination last accepted, merged by key
     into the delivered-state table under ``state_dir`` (by default a new one)."""
     t = tables(spark, source_dir)
-    state = DeliveredState(TableStore(spark, state_dir or fresh_dir(spark, "delivered_state")))
+    state = BucketedTable(spark, state_dir or fresh_dir(spark, "delivered_state"), "delivered_state", ["profile_key"],
+                          order=F.struct("staged_at", "run_id"))
     return state.merge(ob.latest_delivered(t.outbox, t.receipts))
 
 
@@ -269,17 +271,31 @@ def outbox_payload_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Delivery runs
 
-TEST_RUN_ID = "run-test-1"
-RESUME_RUN_ID = "run-20181229T0200"
 
-
-def outbox_stage(spark: SparkSession, source_dir: str, run_id: str = TEST_RUN_ID) -> DataFrame:
+def outbox_stage(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
     """Stage every finished profile as keyed JSON under ``run_id`` in a new outbox."""
     box = Outbox(spark, fresh_dir(spark, "outbox"))
     sync.stage_payloads(box, build(spark, source_dir).payloads, run_id)
     return box.records(run_id).select("run_id", "profile_key", "payload")
 
 
+def stage_with_preflight(
+    spark: SparkSession, source_dir: str, run_id: str, max_length: int = 255, outbox_dir: str | None = None
+) -> DataFrame:
+    """Stage the finished profiles that the destination will take, and put the others
+    into the ``profile_quarantine`` table. Returns each problem found.
+
+    ``max_length`` is the longest tag string the destination stores."""
+    b = build(spark, source_dir)
+    checked = b.finished.withColumn("problems", quality.profile_problems(max_length)).checkpoint()
+    failed = F.size("problems") > 0
+    sync.stage_payloads(
+        Outbox(spark, outbox_dir or fresh_dir(spark, "outbox")), profile_payload(checked.where(~failed), b.options), run_id
+    )
+    aside = spark.read.parquet(store(spark).publish(checked.where(failed), "profile_quarantine"))
+    return aside.select("profile_key", F.inline("problems"))
+
+
 def stage_full_records(
     spark: SparkSession, source_dir: str, run_id: str, unused_fields: Collection[str] = ()
 ) -> DataFrame:
@@ -293,7 +309,7 @@ def stage_full_records(
 
 
 def full_sync_run_with(
-    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = TEST_RUN_ID
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str
 ) -> DataFrame:
     """A fresh run into a new outbox and receipt log: build, stage, send, summarize."""
     root = fresh_dir(spark, "sync")
@@ -303,8 +319,7 @@ def full_sync_run_with(
 
 
 def resume_sync_run_with(
-    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = RESUME_RUN_ID,
-    receipts_path: str | None = None,
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str, receipts_path: str | None = None,
 ) -> DataFrame:
     """Resend what ``run_id`` left undelivered in the stored outbox.
 
@@ -318,7 +333,7 @@ def resume_sync_run_with(
 
 
 def resumable_sync_run_with(
-    spark: SparkSession, source_dir: str, transport: sync.Transport, root: str, run_id: str = TEST_RUN_ID
+    spark: SparkSession, source_dir: str, transport: sync.Transport, root: str, run_id: str
 ) -> DataFrame:
     """Stage and send ``run_id`` into the outbox and receipt log under ``root``,
     or, if that run is already staged there, send only what it left pending."""
@@ -327,9 +342,21 @@ def resumable_sync_run_with(
     return sync.resumable_sync(lambda: build(spark, source_dir).payloads, box, receipts, run_id, transport)
 
 
-def resume_sync_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Resume the crashed run, as a dry run that accepts every record."""
-    return resume_sync_run_with(spark, source_dir, sync.AcceptAll())
+def resume_sync_run(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
+    """Resume a stopped run, as a dry run that accepts every record."""
+    return resume_sync_run_with(spark, source_dir, sync.AcceptAll(), run_id)
+
+
+def sync_deletions_with(
+    spark: SparkSession, source_dir: str, transport: sync.RemovalTransport, removals_path: str | None = None
+) -> DataFrame:
+    """Remove the contacts that the destination once accepted and the shop no longer has.
+
+    Removals are recorded under ``removals_path`` (a new folder when not given); with
+    the same folder, a later call sends only what was rejected or delivered since."""
+    b, t = build(spark, source_dir), tables(spark, source_dir)
+    removals = ReceiptLog(spark, removals_path or fresh_dir(spark, "removals"))
+    return sync.remove_vanished(t.outbox, t.receipts, b.profiles, b.aliases, removals, transport)
 
 
 def prebuilt_profile_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,7 +373,7 @@ def prebuilt_profile_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sync_prebuilt_profiles_with(
-    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str = TEST_RUN_ID
+    spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str
 ) -> DataFrame:
     """Stage and send ready-made profiles as they are, keyed by user id."""
     root = fresh_dir(spark, "prebuilt")
@@ -356,9 +383,9 @@ def sync_prebuilt_profiles_with(
     return sync.full_sync(payloads, box, receipts, run_id, transport)
 
 
-def sync_prebuilt_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def sync_prebuilt_profiles(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
     """Stage and send ready-made profiles, as a dry run that accepts every record."""
-    return sync_prebuilt_profiles_with(spark, source_dir, sync.AcceptAll())
+    return sync_prebuilt_profiles_with(spark, source_dir, sync.AcceptAll(), run_id)
 
 
 # Data quality
@@ -466,11 +493,8 @@ def top_buyers_per_project(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.top_buyers_per_project(b.details, b.order_keys, k=3)
 
 
-RFM_AS_OF = dt.datetime(2019, 1, 1)
-
-
-def customer_rfm(spark: SparkSession, source_dir: str, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
-    """Recency, frequency and monetary value per profile from payable orders."""
+def customer_rfm(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Recency at ``as_of``, frequency and monetary value per profile from payable orders."""
     b = build(spark, source_dir)
     return sales.customer_rfm(b.distinct_orders, b.order_keys, as_of)
 
@@ -541,8 +565,7 @@ def orders_changed_since(
 def customer_current_upsert(spark: SparkSession, source_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the customer feed into the current-state table keyed by id
     (newest ``seq`` wins) and return the merged table."""
-    current = CurrentTable(TableStore(spark, table_dir or fresh_dir(spark, "customer_current")),
-                           "customer_current", ["id"], "seq")
+    current = BucketedTable(spark, table_dir or fresh_dir(spark, "customer_current"), "customer_current", ["id"], order="seq")
     return current.merge(changes.registered_rows(tables(spark, source_dir).customers))
 
 
@@ -581,11 +604,8 @@ def profile_bulk_export(
 
 # Incremental profiles and deltas
 
-REFRESH_CUTOFF = dt.datetime(2018, 7, 1)
-DELTA_RUN_ID = "run-delta-1"
-
 
-def changed_profiles_delta(spark: SparkSession, source_dir: str, run_id: str = DELTA_RUN_ID) -> DataFrame:
+def changed_profiles_delta(spark: SparkSession, source_dir: str, run_id: str) -> DataFrame:
     """Profiles that are new or differ from what the destination last accepted,
     staged as a new run in a new outbox."""
     t = tables(spark, source_dir)
@@ -640,7 +660,7 @@ def refresh_profile_table(spark: SparkSession, source_dir: str, table_dir: str)
     return spark.read.parquet(path)
 
 
-def incremental_profile_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime = REFRESH_CUTOFF) -> DataFrame:
+def incremental_profile_refresh(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> DataFrame:
     """Profile table built as of ``cutoff``, then refreshed with every row."""
     table_dir = fresh_dir(spark, "profile_table")
     build_profile_table(spark, source_dir, cutoff, table_dir)

@@ -11,13 +11,12 @@ version with its validity range.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmflow.functions import id_present, ntz, seconds_between
-from crmflow.operators.identity import distinct_orders, latest_per_key
+from crmflow.operators.identity import distinct_orders
 
 
 def changed_since(orders: DataFrame, watermark: dt.datetime) -> DataFrame:
@@ -30,17 +29,6 @@ def changed_since(orders: DataFrame, watermark: dt.datetime) -> DataFrame:
     return distinct_orders(orders.where(F.col("updated_at") > ntz(watermark)))
 
 
-def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Merge change rows into a current-state table: per key, the row with the
-    largest ``order`` value wins, whether it was stored or new.
-
-    Since the winner is a maximum, applying a feed in any split of batches, in
-    any order, gives the same table.
-    """
-    both = changes if current is None else current.select(*changes.columns).unionByName(changes)
-    return latest_per_key(both, keys, order).select(*changes.columns)
-
-
 def registered_rows(customers: DataFrame) -> DataFrame:
     """Customer rows that carry a registered id (neither NULL nor 0)."""
     return customers.where(id_present("id"))

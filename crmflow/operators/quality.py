@@ -6,13 +6,15 @@ their keys before any join, and nothing is gathered on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crmflow.functions import id_present, json_kind
+from crmflow.functions import email_norm, id_present, json_kind
 from crmflow.options import KNOWN_STATUSES
 
+TAG_COLUMNS = ["project_slug_string", "category_slug_string", "promoter_username_string"]
+
 
 def flag_customer_rows(customers: DataFrame) -> DataFrame:
     """Customer rows plus ``problem``: 'no_key' without any present id, else
@@ -121,6 +123,18 @@ def unknown_status_orders(orders: DataFrame) -> DataFrame:
     return orders.where(~known).groupBy("status").agg(F.count_distinct("id").alias("orders"))
 
 
+def profile_problems(max_length: int) -> Column:
+    """Why the destination would refuse a finished profile, as an array of ``(field,
+    problem, length)``: 'too_long' for a tag string of more than ``max_length``
+    characters, 'invalid_email' for an email without a normal form."""
+    def problem(field: str, name: str, found: Column) -> Column:
+        return F.when(found, F.struct(
+            F.lit(field).alias("field"), F.lit(name).alias("problem"), F.char_length(field).cast("bigint").alias("length")))
+
+    too_long = [problem(c, "too_long", F.char_length(c) > max_length) for c in TAG_COLUMNS]
+    return F.array_compact(F.array(*too_long, problem("email", "invalid_email", (F.col("email") != "") & email_norm("email").isNull())))
+
+
 def duplicate_order_rows(orders: DataFrame) -> DataFrame:
     """Order ids extracted more than once, and whether all copies are equal."""
     row = F.struct(*[F.col(c) for c in orders.columns])

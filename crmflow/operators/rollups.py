@@ -99,10 +99,14 @@ def status_rollup(
 
     Orders join their promoter first (inner by default, so only orders with a
     known promoter count). Spend sums each payable payment truncated toward zero
-    and is NULL when any payable order lacks a payment. Promoter names are
-    lower-cased, NULL names skipped.
+    and is NULL when any payable order lacks an amount. Promoter names are
+    lower-cased, NULL names skipped. Promoters may have a column ``usernames``, an
+    array: where it is set, its names count instead and keep their case.
     """
-    p = promoters.select(F.col("id").alias("_pid"), F.col("username").alias("_username"))
+    names = F.array(F.lower("username"))
+    if "usernames" in promoters.columns:
+        names = F.coalesce("usernames", names)
+    p = promoters.select(F.col("id").alias("_pid"), names.alias("_names"))
     rows = placed.join(p, placed.promoter_id == p._pid, options.promoter_join)
     deleted = F.col("deleted_at") if "deleted_at" in placed.columns else None
     bucket = status_bucket(F.col("status"), deleted)
@@ -112,16 +116,16 @@ def status_rollup(
         rows.groupBy("profile_key")
         .agg(
             *counters,
-            F.count_if(payable & F.col("payment").isNull()).alias("_null_payments"),
+            F.count_if(payable & truncate_amount("payment").isNull()).alias("_null_payments"),
             F.sum(F.when(payable, truncate_amount("payment"))).alias("_spend"),
-            F.collect_set(F.lower(F.col("_username"))).alias("_promoters"),
+            F.collect_set("_names").alias("_promoters"),
         )
         .select(
             "profile_key",
             *[f"status_num_{b}" for b in options.status_buckets],
             F.when(F.col("_null_payments") == 0, F.coalesce(F.col("_spend"), F.lit(0).cast("bigint")))
             .alias("total_payment"),
-            F.array_sort(F.col("_promoters")).alias("promoters"),
+            F.array_sort(F.array_distinct(F.array_compact(F.flatten("_promoters")))).alias("promoters"),
         )
     )
 

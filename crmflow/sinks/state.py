@@ -1,43 +1,9 @@
-"""Key-merged state tables kept as versions of a ``TableStore``."""
+"""How far incremental jobs have come."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.sinks.tables import TableStore
-
-
-class DeliveredState:
-    """Per profile_key, the payload the destination last accepted.
-
-    ``merge`` combines the stored table with new deliveries by key (the later
-    staging wins, then the larger run id) and publishes the result as the new
-    version.
-    """
-
-    NAME = "delivered_state"
-    COLUMNS = ["profile_key", "run_id", "payload", "staged_at"]
-
-    def __init__(self, store: TableStore):
-        self.store = store
-
-    def current(self) -> DataFrame | None:
-        path = self.store.current_path(self.NAME)
-        return None if path is None else self.store.spark.read.parquet(path).select(*self.COLUMNS)
-
-    def merge(self, delivered: DataFrame) -> DataFrame:
-        incoming = delivered.select(*self.COLUMNS)
-        old = self.current()
-        both = incoming if old is None else old.unionByName(incoming)
-        merged = (
-            both.groupBy("profile_key")
-            .agg(F.max_by(F.struct("run_id", "payload", "staged_at"), F.struct("staged_at", "run_id")).alias("_d"))
-            .select("profile_key", "_d.run_id", "_d.payload", "_d.staged_at")
-        )
-        path = self.store.publish(merged, self.NAME)
-        return self.store.spark.read.parquet(path).select(*self.COLUMNS)
-
 
 class WatermarkLog:
     """Append-only log of the watermarks an incremental job has reached.
@@ -71,25 +37,3 @@ class WatermarkLog:
                 return None
             raise
         return rows[0]["w"] if rows else None
-
-
-class CurrentTable:
-    """A current-state table kept as versions of a ``TableStore``: each merge
-    keeps, per key, the row with the largest ``order`` value among the stored
-    and the incoming rows, and publishes the result as the new version."""
-
-    def __init__(self, store: TableStore, name: str, keys: list[str], order: str):
-        self.store = store
-        self.name = name
-        self.keys = keys
-        self.order = order
-
-    def current(self) -> DataFrame | None:
-        path = self.store.current_path(self.name)
-        return None if path is None else self.store.spark.read.parquet(path)
-
-    def merge(self, changes: DataFrame) -> DataFrame:
-        from crmflow.operators.changes import merge_latest
-
-        merged = merge_latest(self.current(), changes, self.keys, self.order)
-        return self.store.spark.read.parquet(self.store.publish(merged, self.name)).select(*changes.columns)

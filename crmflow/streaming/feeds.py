@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from crmflow.functions import epoch_micros, from_epoch_micros, id_present, prefixed_key, profile_key
 from crmflow.operators import outbox as ob
 from crmflow.options import PAYABLE_STATUSES
+from crmflow.sinks.buckets import BucketedTable
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER, SYNC_OUTBOX, SYNC_RECEIPT
-from crmflow.streaming.runner import MergedTable, feed, run_to_end, use_rocksdb_state
+from crmflow.streaming.runner import feed, run_to_end, use_rocksdb_state
 
 
 def _wall_clock(instant: str) -> F.Column:
@@ -59,7 +60,7 @@ def daily_counts(spark: SparkSession, orders_path: str, root: str, max_files_per
             F.coalesce(F.sum(F.when(_payable(), F.col("payment"))), F.lit(0)).cast("decimal(28,2)").alias("payable_amount"),
         )
     )
-    table = MergedTable(spark, f"{root}/tables", "order_daily_counts", ["day"])
+    table = BucketedTable(spark, f"{root}/tables", "order_daily_counts", ["day"])
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(table.merge_batch), f"{root}/_checkpoint")
     return table.read_or_empty("day date, orders bigint, payable_orders bigint, payable_amount decimal(28,2)")
 
@@ -89,7 +90,7 @@ def hourly_watermarked(
         .agg(F.count("*").alias("orders"))
         .select(_wall_clock("w.start").alias("hour_start"), _wall_clock("w.end").alias("hour_end"), "orders")
     )
-    table = MergedTable(spark, f"{root}/tables", "order_hourly_counts", ["hour_start"])
+    table = BucketedTable(spark, f"{root}/tables", "order_hourly_counts", ["hour_start"])
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(table.merge_batch), f"{root}/_checkpoint")
     return table.read_or_empty("hour_start timestamp_ntz, hour_end timestamp_ntz, orders bigint")
 
@@ -132,7 +133,7 @@ def profile_order_counters(
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
     )
-    table = MergedTable(spark, f"{root}/tables", "profile_order_counters", ["profile_key"])
+    table = BucketedTable(spark, f"{root}/tables", "profile_order_counters", ["profile_key"])
     run_to_end(counters.writeStream.outputMode("update").foreachBatch(table.merge_batch), f"{root}/_checkpoint")
     return table.read_or_empty(
         "profile_key string, orders bigint, first_order_at timestamp_ntz, last_order_at timestamp_ntz"
@@ -170,7 +171,7 @@ def customer_upserts(spark: SparkSession, customers_path: str, root: str, max_fi
     """
     rows = feed(spark, customers_path, SHOP_CUSTOMER, max_files_per_trigger)
     changes = rows.withColumn("profile_key", profile_key("id", "guest_id")).where(F.col("profile_key").isNotNull())
-    table = MergedTable(spark, f"{root}/tables", "customer_current", ["profile_key"], order="seq")
+    table = BucketedTable(spark, f"{root}/tables", "customer_current", ["profile_key"], order="seq")
     writer = changes.select(*CHANGE_COLUMNS).writeStream.outputMode("append").foreachBatch(table.merge_batch)
     run_to_end(writer, f"{root}/_checkpoint")
     return table.read_or_empty(

@@ -15,10 +15,9 @@ from crmflow.operators import changes, json_batches
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental
 from crmflow.session import fresh_dir
+from crmflow.sinks.buckets import BucketedTable
 from crmflow.sinks.export import JsonLinesExport
 from crmflow.sinks.outbox import Outbox
-from crmflow.sinks.state import CurrentTable
-from crmflow.sinks.tables import TableStore
 from crmflow.sources.schemas import SHOP_CUSTOMER
 from tests.conftest import data_dir
 from tests.oracle import canon_rows, diff
@@ -36,7 +35,7 @@ def test_late_orders_across_many_blocks(spark, folder):
 def test_current_table_same_for_any_batch_split(spark):
     rows = changes.registered_rows(jobs.tables(spark, data_dir("sf0.01")).customers)
     whole = jobs.customer_current_upsert(spark, data_dir("sf0.01"))
-    table = CurrentTable(TableStore(spark, fresh_dir(spark, "split")), "customer_current", ["id"], "seq")
+    table = BucketedTable(spark, fresh_dir(spark, "split"), "customer_current", ["id"], order="seq")
     # newest rows first, so later merges must keep the stored winners
     for lo, hi in [(4000, None), (0, 1500), (1500, 4000)]:
         part = rows.where(F.col("seq") >= lo) if hi is None else rows.where((F.col("seq") >= lo) & (F.col("seq") < hi))
@@ -44,6 +43,18 @@ def test_current_table_same_for_any_batch_split(spark):
     assert canon_rows(merged.collect()) == canon_rows(whole.collect())
 
 
+@pytest.mark.parametrize("order", [None, "v"])
+def test_small_merge_leaves_other_buckets_alone(spark, order):
+    table = BucketedTable(spark, fresh_dir(spark, "buckets"), "t", ["k"], order, buckets=16)
+    before = table.merge(spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v")), 0)
+    files = set(before.inputFiles())
+    table.merge_batch(spark.createDataFrame([(5, 2)], "k bigint, v int"), 1)
+    table.merge_batch(spark.createDataFrame([(6, 2)], "k bigint, v int"), 1)  # a replay of batch 1 changes nothing
+    after = table.read_or_empty("k bigint, v int")
+    assert len(files - set(after.inputFiles())) == 1
+    assert after.count() == 1000 and [r["k"] for r in after.where("v = 2").collect()] == [5]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_json_batches_hold_every_row_in_seq_order(spark, folder):
     customers = jobs.tables(spark, data_dir(folder)).customers
@@ -112,7 +123,7 @@ def test_delta_matches_brute_force(spark, folder):
             del new["updated_at"]
         if old != new:
             expected.add((k, "changed"))
-    got = {(r["profile_key"], r["change"]) for r in jobs.changed_profiles_delta(spark, source).collect()}
+    got = {(r["profile_key"], r["change"]) for r in jobs.changed_profiles_delta(spark, source, "delta").collect()}
     assert got == expected
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from crmflow import jobs
 from crmflow.operators import outbox as ob
+from crmflow.plans import sync
 from crmflow.session import fresh_dir
-from crmflow.sinks.outbox import Outbox
+from crmflow.sinks.outbox import Outbox, ReceiptLog
 from tests.conftest import data_dir
 
 
@@ -32,14 +33,14 @@ class Unreachable:
 def test_resumable_sync_finishes_a_stopped_run(spark):
     source = data_dir("odd")
     root = fresh_dir(spark, "resumable")
-    first = jobs.resumable_sync_run_with(spark, source, FailThreesFirst(), root).first()
+    first = jobs.resumable_sync_run_with(spark, source, FailThreesFirst(), root, "run").first()
     staged = jobs.build(spark, source).payloads.count()
     threes = jobs.build(spark, source).payloads.where("profile_key LIKE '%3'").count()
     assert (first["staged"], first["pending"], first["sent"]) == (staged, threes, staged)
     # the source folder is not read again: a missing folder would fail the build
-    second = jobs.resumable_sync_run_with(spark, "/nonexistent", FailThreesFirst(), root).first()
+    second = jobs.resumable_sync_run_with(spark, "/nonexistent", FailThreesFirst(), root, "run").first()
     assert (second["pending"], second["sent"], second["done"]) == (0, threes, True)
-    third = jobs.resumable_sync_run_with(spark, "/nonexistent", Unreachable(), root).first()
+    third = jobs.resumable_sync_run_with(spark, "/nonexistent", Unreachable(), root, "run").first()
     assert (third["sent"], third["done"]) == (0, True)
 
 
@@ -72,3 +73,45 @@ def test_full_records_carry_unknown_columns(spark, tmp_path):
         assert full.items() >= plain[r.profile_key].items()
         assert full["loyalty level"] == full["seq"] % 3 and full["tpps"] == rows[full["seq"]].tpps
         assert set(full) == {*customers.columns, *plain[r.profile_key], "loyalty level"} - {"password", "mobile"}
+
+
+class RefuseOnce:
+    """Test destination: refuses to remove keys ending in '1' until ``willing``."""
+
+    def __init__(self, willing):
+        self.willing = willing
+
+    def remove(self, profile_key):
+        return self.willing or not profile_key.endswith("1"), None
+
+
+def test_vanished_contacts_are_removed_once(spark):
+    # Made up: uid1 and gid2 were delivered and have no profile now; uid3 still has one; uid4 was never accepted.
+    outbox = spark.sql("SELECT 'r' run_id, k profile_key, '{}' payload, TIMESTAMP_NTZ'2018-01-01' staged_at FROM VALUES ('uid1'), ('gid2'), ('uid3'), ('uid4') t(k)")
+    receipts = outbox.selectExpr("run_id", "profile_key", "profile_key != 'uid4' ok", "'' error", "1 attempt", "staged_at received_at")
+    profiles = spark.createDataFrame([("uid3",)], "profile_key string")
+    aliases = spark.createDataFrame([(2, "uid3")], "guest_id bigint, alias_key string")
+    log = ReceiptLog(spark, fresh_dir(spark, "removals"))
+    jobs.configure(spark)
+
+    def remove(receipts, willing):
+        return sorted(map(tuple, sync.remove_vanished(outbox, receipts, profiles, aliases, log, RefuseOnce(willing)).collect()))
+
+    assert remove(receipts, False) == [("gid2", "uid3", True), ("uid1", None, False)]
+    assert remove(receipts, True) == [("uid1", None, True)]
+    assert remove(receipts, True) == []
+    again = receipts.where("profile_key = 'gid2'").withColumn("received_at", F.lit("2999-01-01").cast("timestamp_ntz"))
+    assert remove(receipts.union(again), True) == [("gid2", "uid3", True)]
+
+
+def test_each_profile_is_staged_or_set_aside(spark):
+    source, root = data_dir("odd"), fresh_dir(spark, "preflight")
+    found = {tuple(r) for r in jobs.stage_with_preflight(spark, source, "run", max_length=20, outbox_dir=root).collect()}
+    norms = {r.profile_key: r.email_norm for r in jobs.contact_normalization(spark, source).collect()}
+    profiles = jobs.customer_profiles(spark, source).collect()
+    tags = ("project_slug_string", "category_slug_string", "promoter_username_string")
+    expected = {(p.profile_key, c, "too_long", len(p[c])) for p in profiles for c in tags if len(p[c]) > 20}
+    expected |= {(p.profile_key, "email", "invalid_email", len(p.email)) for p in profiles if p.email and not norms[p.profile_key]}
+    assert found == expected
+    staged = [r.profile_key for r in Outbox(spark, root).records("run").collect()]
+    assert sorted(staged) == sorted({p.profile_key for p in profiles} - {f[0] for f in found})
