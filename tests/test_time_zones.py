@@ -10,6 +10,7 @@ import pytest
 from crmflow import jobs
 from crmflow.functions import epoch_micros, from_epoch_micros, seconds_between
 from tests.conftest import data_dir
+from tests.test_oracles import ARGUMENTS
 
 ZONES = ["UTC", "America/New_York"]
 
@@ -42,5 +43,5 @@ def test_job_same_in_every_zone(spark, zone, name):
     results = []
     for z in ZONES:
         zone(z)
-        results.append(sorted(map(repr, getattr(jobs, name)(spark, data_dir("odd")).collect())))
+        results.append(sorted(map(repr, getattr(jobs, name)(spark, data_dir("odd"), **ARGUMENTS.get(name, {})).collect())))
     assert results[0] == results[1]
