@@ -17,10 +17,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmflow.llm.common import materialize, texts_in_batches
+from crmflow.llm.common import materialize, text_or_empty, texts_in_batches
 from crmflow.operators.graphs import connected_components
 
 WORDS = 5
@@ -67,9 +67,15 @@ def _set_key(shingles: np.ndarray) -> bytes:
     return xxhash.xxh128_digest(shingles.tobytes())
 
 
+def _row_key() -> list[Column]:
+    """``key`` and ``digest`` name a row by its id and text; neither is null, so that a
+    plain equi-join serves."""
+    return [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key"), F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")]
+
+
 def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``(row, doc_id, set_key, n_shingles, bands)``: equal sets have equal keys, and
-    ``bands`` holds one hash for each band."""
+    """``(row, doc_id, key, digest, set_key, n_shingles, bands)``: equal sets have equal
+    set keys, and ``bands`` holds one hash for each band."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         rng = np.random.default_rng(5)
@@ -78,18 +84,18 @@ def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         power = rng.integers(1, 1 << 62, rows, dtype=np.int64) * 2 + 1
         for batch in batches:
             out = []
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+            for row, doc_id, key, digest, text in zip(*(batch[c] for c in ("row", "doc_id", "key", "digest", "text"))):
                 found = shingler.shingles(text)
                 short = (found >> np.uint64(32)).astype(np.uint32)
                 low = np.full(bands * rows, 0xFFFFFFFF, dtype=np.uint32)
                 for at in range(0, len(short), 2048):
                     low = np.minimum(low, ((short[None, at : at + 2048] ^ flip) * odd).min(axis=1))
                 keys = (low.reshape(bands, rows).astype(np.int64) * power).sum(axis=1)
-                out.append((row, doc_id, _set_key(found), len(found), keys if len(found) else None))
-            yield pd.DataFrame(out, columns=["row", "doc_id", "set_key", "n_shingles", "bands"]).astype({"doc_id": "Int64"})
+                out.append((row, doc_id, key, digest, _set_key(found), len(found), keys if len(found) else None))
+            yield pd.DataFrame(out, columns=["row", "doc_id", "key", "digest", "set_key", "n_shingles", "bands"]).astype({"doc_id": "Int64"})
 
-    texts = texts_in_batches(docs, F.monotonically_increasing_id().alias("row"))
-    return texts.mapInPandas(run, "row long, doc_id long, set_key binary, n_shingles int, bands array<long>")
+    texts = texts_in_batches(docs, F.monotonically_increasing_id().alias("row"), *_row_key())
+    return texts.mapInPandas(run, "row long, doc_id long, key string, digest binary, set_key binary, n_shingles int, bands array<long>")
 
 
 def _candidate_groups(sets: DataFrame) -> DataFrame:
@@ -176,17 +182,9 @@ def _compare(groups: DataFrame, threshold: float) -> DataFrame:
     return dealt.groupBy("unit", "low", "high").applyInPandas(run, "node long, root long, links long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
-    """``(doc_id, class_id, n_links)`` for each row of ``docs(doc_id, text)``.
-
-    ``n_links`` counts the other rows whose similarity reaches ``threshold``, copies
-    included. Rows linked directly or through others share ``class_id``, the smallest
-    ``doc_id`` among them. A null or empty text has no shingles and no links, so
-    it is its own class. A repeated row is a copy; a null id takes part and is never a
-    ``class_id`` unless its class has no other; further columns are ignored; an empty
-    table gives no rows. ``recall`` is the least chance that a pair at the
-    threshold becomes a candidate.
-    """
+def _classes(docs: DataFrame, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """``(doc_id, key, digest, component, n_links)`` of the rows with shingles, and
+    ``(doc_id, key, digest)`` of those without."""
     bands, rows = banding(threshold, recall)
     signed = materialize(signatures(docs, bands, rows), "signatures")
     filled = signed.where("n_shingles > 0")
@@ -194,9 +192,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         filled.groupBy("set_key").agg(F.min("row").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "sets"
     )
     groups = _candidate_groups(sets)
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     wanted = materialize(
-        groups.join(sets.drop("bands"), "node").join(signed.select(F.col("row").alias("node"), key.alias("key")), "node"), "wanted"
+        groups.join(sets.drop("bands"), "node").join(signed.select(F.col("row").alias("node"), "key", "digest"), "node"), "wanted"
     )
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,7 +204,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
             yield batch[["component", "node", "copies"]].assign(shingles=[s.view(np.int64) for s in found])[same]
 
     # The candidates grow with the corpus, so at no size do they go to every task.
-    texts = texts_in_batches(docs).withColumn("key", key).join(wanted.hint("merge"), "key").select("component", "node", "copies", "set_key", "text")
+    texts = texts_in_batches(docs, *_row_key()).join(wanted.hint("merge"), ["key", "digest"]).select("component", "node", "copies", "set_key", "text")
     full = materialize(texts.mapInPandas(read, "component long, node long, copies long, shingles array<long>"), "shingles")
     linked = materialize(_compare(full, threshold), "links")
     classes = connected_components(linked.select("node"), linked.select(F.col("node").alias("u"), F.col("root").alias("v")))
@@ -215,21 +212,42 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     by_set = materialize(sets.drop("bands").join(counts, "node", "left").select(
         "set_key", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     ), "set-classes")
-    placed = materialize(filled.select("doc_id", "set_key").join(by_set, "set_key").drop("set_key"), "placed")
+    placed = materialize(filled.select("doc_id", "key", "digest", "set_key").join(by_set, "set_key").drop("set_key"), "placed")
+    return placed, signed.where("n_shingles = 0").select("doc_id", "key", "digest")
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """``(doc_id, class_id, n_links)`` for each row of ``docs(doc_id, text)``.
+
+    ``n_links`` counts the other rows whose similarity reaches ``threshold``, copies
+    included. Rows linked directly or through others share ``class_id``, the smallest
+    ``doc_id`` among them. A null or empty text has no shingles and no links, so
+    it is its own class. A repeated row is a copy; a null id takes part and is never a
+    ``class_id`` unless its class has no other; further columns are ignored; an empty
+    table gives no rows. ``recall`` is the least chance that a pair at the
+    threshold becomes a candidate.
+    """
+    placed, single = _classes(docs, threshold, recall)
     names = materialize(placed.groupBy("component").agg(F.min("doc_id").alias("class_id")), "class-names")
-    alone = signed.where("n_shingles = 0").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
+    alone = single.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return placed.join(names, "component").select("doc_id", "class_id", "n_links").unionByName(alone)
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
     """The rows of ``docs`` without near duplicates, with all columns: of each class
-    the document with the smallest id stays. Rows repeated with the same id and text
-    stay once; a null id goes if its class has another."""
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))  # null-safe, so that a plain equi-join serves
-    classes = materialize(near_duplicates(docs, threshold), "classes")
-    stays = F.col("doc_id").eqNullSafe(F.col("class_id"))
-    dropped = materialize(classes.where(~stays).select(key.alias("dropped")).distinct(), "dropped")
-    kept = docs.join(dropped, key == F.col("dropped"), "left_anti")
-    if classes.where(stays).groupBy("doc_id").count().where("count > 1").isEmpty():
+    the document with the smallest id stays, one with a null id only if no other has
+    an id. Rows are told apart by id and text, so different texts that share an id, or
+    have none, don't affect each other. Rows repeated with the same id and text stay once."""
+    placed, single = _classes(docs, threshold, recall)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
+    first = placed.groupBy("component").agg(F.min(order)["digest"].alias("digest"), F.min(order)["doc_id"].alias("doc_id"))
+    first = materialize(first.select("component", _row_key()[0].alias("first_key"), F.col("digest").alias("first_digest")), "first-rows")
+    rows = materialize(placed.join(first, "component").select(
+        "key", "digest", ((F.col("key") == F.col("first_key")) & (F.col("digest") == F.col("first_digest"))).alias("stays")
+    ), "classes")
+    dropped = materialize(rows.where("NOT stays").select("key", "digest").distinct(), "dropped")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), *_row_key())
+    kept = keyed.join(dropped, ["key", "digest"], "left_anti").select("row.*")
+    staying = rows.where("stays").select("key", "digest").unionByName(single.select("key", "digest"))
+    if staying.groupBy("key", "digest").count().where("count > 1").isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id", "text"])
