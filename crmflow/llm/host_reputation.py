@@ -5,7 +5,8 @@ blocked rate, shrunk step by step: the suffix towards all pages, the registered
 domain towards its suffix, the host towards its domain. Every step is a
 beta-binomial model whose prior strength comes from how much the rates of that
 level differ (method of moments). A host is blocked when even the lower bound of
-its posterior rate is above the limit, so a host with few or no outcomes stays.
+its posterior rate is above the limit, and the outcomes of the host or its domain
+show as much without any prior, so a host with few or no outcomes stays.
 """
 
 from __future__ import annotations
@@ -76,12 +77,19 @@ def _shrunk(level: DataFrame, parent_rate: Column) -> DataFrame:
     )
 
 
+def _own_lower(n: Column, blocked: Column, z: float) -> Column:
+    """Lower bound of the blocked rate from these outcomes alone (Jeffreys prior)."""
+    rate = (blocked + 0.5) / (n + 1)
+    return rate - F.lit(z) * F.sqrt(rate * (1 - rate) / (n + 2))
+
+
 def host_rates(outcomes: DataFrame, z: float) -> DataFrame:
     """``(host, n, blocked, rate, lower)`` from ``outcomes(host, blocked)``, where
     ``blocked`` is 0 or 1, or null for a page without an outcome.
 
-    ``lower`` lies ``z`` posterior standard deviations below ``rate``. The
-    suffix is the host's last label, the registered domain its last two.
+    ``lower`` lies ``z`` posterior standard deviations below ``rate``, but not above
+    what the outcomes of the host or of its domain show by themselves. The suffix is
+    the host's last label, the registered domain its last two.
     """
     hosts = materialize(
         outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
@@ -97,9 +105,12 @@ def host_rates(outcomes: DataFrame, z: float) -> DataFrame:
     domains = _shrunk(
         hosts.groupBy("suffix", "domain").agg(*sums).join(keep(suffixes, "suffix", "up"), "suffix"), F.col("up")
     )
-    out = _shrunk(hosts.join(keep(domains, "domain", "up"), "domain"), F.col("up"))
+    above = domains.select("domain", F.col("rate").alias("up"), _own_lower(F.col("n"), F.col("blocked"), z).alias("shown"))
+    out = _shrunk(hosts.join(above, "domain"), F.col("up"))
     sd = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + F.col("strength") + 1))
-    return out.select("host", "n", "blocked", "rate", F.greatest(F.lit(0.0), F.col("rate") - F.lit(z) * sd).alias("lower"))
+    shown = F.greatest("shown", _own_lower(F.col("n"), F.col("blocked"), z))
+    lower = F.greatest(F.lit(0.0), F.least(F.col("rate") - F.lit(z) * sd, shown))
+    return out.select("host", "n", "blocked", "rate", lower.alias("lower"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float = 1.645) -> DataFrame:
