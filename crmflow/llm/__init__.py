@@ -12,6 +12,9 @@ Each module holds one operator that takes and returns DataFrames:
 * ``shingle_join``         - near-duplicate links and classes.
 * ``block_identity``       - exact duplicates.
 * ``chat_format``          - one training example per assistant reply.
+* ``turn_repair``          - faults of conversations and the cheapest edits that mend them.
+* ``cell_clustering``      - centroid clusters of embeddings.
+* ``shard_balance``        - shards of equal size that keep copies together.
 
 ``queries`` applies them to the tables of a folder.
 """

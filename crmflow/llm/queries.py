@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from crmflow.llm import (
     block_identity,
+    cell_clustering,
     host_reputation,
     language_mixture,
     piece_codec,
     quality_discriminant,
     quality_rules,
     sequence_packing,
+    shard_balance,
     shingle_join,
     suffix_tree_lm,
 )
@@ -101,3 +103,16 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of its copies stays."""
     found = block_identity.exact_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids for every embedding, after ten rounds."""
+    return cell_clustering.cluster_vectors(_table(spark, folder, "embeddings"), k=8, rounds=10, seed=3)
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A place in one of 24 shards of about equal bytes for every document."""
+    placed = shard_balance.shard_documents(_table(spark, folder, "documents"), shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
