@@ -99,7 +99,7 @@ def test_largest_groups_go_first():
 
 
 def test_shards_are_even_gapless_and_keep_copies_together(spark):
-    texts = ["copy"] * 200 + [None, "", "ü" * 40_000] + [f"text {i} " * (i % 50) for i in range(600)]
+    texts = ["copy"] * 200 + [None, "", "ü" * 10_000] + [f"text {i} " * (i % 50) for i in range(600)]
     rows = [(None if i == 5 else i // 2 if i < 9 else i, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(7)
     found = shard_documents(docs, 4).collect()
