@@ -39,7 +39,7 @@ from crmflow.sinks.state import WatermarkLog
 from crmflow.sinks.tables import TableStore
 from crmflow.sources import ShopTables
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER
-from crmflow.streaming import feeds
+from crmflow.streaming import feeds, profile_feed
 
 
 def tables(spark: SparkSession, source_dir: str) -> ShopTables:
@@ -768,6 +768,24 @@ def customer_change_stream_upsert(spark: SparkSession, source_dir: str, root: st
     return feeds.customer_upserts(spark, _table_path(source_dir, "shop_customer"), root or fresh_dir(spark, "customer_stream"))
 
 
+def continuous_profile_sync_with(
+    spark: SparkSession, source_dir: str, transport: sync.Transport, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Send each profile that the arrived customers, orders and ticket lines change.
+    Returns what the destination last accepted. A call with the ``root`` of an earlier
+    one goes on where that stopped."""
+    t = tables(spark, source_dir)
+    return profile_feed.sync_continuously(
+        spark, source_dir, t.bridge, t.categories, t.promoters, root or fresh_dir(spark, "continuous_sync"), transport,
+        max_files_per_trigger=max_files_per_trigger,
+    )
+
+
+def continuous_profile_sync(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A dry run of the continuous sync over all rows: every record is accepted."""
+    return continuous_profile_sync_with(spark, source_dir, sync.AcceptAll())
+
+
 # Models
 
 
