@@ -13,9 +13,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crmflow.functions import ntz
 from crmflow.operators import (
+    as_of,
+    breaks,
     changes,
     clusters,
     contacts,
@@ -29,7 +32,8 @@ from crmflow.operators import (
     sketches,
 )
 from crmflow.operators import outbox as ob
-from crmflow.plans import incremental, models, sync
+from crmflow.plans import bulk_sync, incremental, linkage, models, sync
+from crmflow.plans import profiles as profile_plans
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, full_payload, profile_columns, profile_payload
 from crmflow.session import configure, fresh_dir, shared_dir
 from crmflow.sinks.buckets import BucketedTable
@@ -187,6 +191,12 @@ def _open_outbox(spark: SparkSession, source_dir: str, outbox_dir: str | None) -
     return box
 
 
+def order_customer_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with its customer's name and contact details as they stood when it was placed."""
+    b = build(spark, source_dir)
+    return as_of.order_customer_as_of(b.resolved, b.customers)
+
+
 def outbox_latest_staging(spark: SparkSession, source_dir: str, outbox_dir: str | None = None) -> DataFrame:
     """Compact the outbox to one current staging per run and key; returns what it now holds."""
     configure(spark)
@@ -318,6 +328,18 @@ def full_sync_run_with(
     return sync.full_sync(build(spark, source_dir).payloads, box, receipts, run_id, transport)
 
 
+def batched_sync_with(
+    spark: SparkSession, source_dir: str, transport: bulk_sync.BulkTransport, run_id: str,
+    max_records: int = 50, max_bytes: int = 100_000, root: str | None = None,
+) -> DataFrame:
+    """Deliver a run in bulk requests; a rejected request is cut up until only bad
+    records are left out. Called again with the same ``root``, it sends what is still open."""
+    folder = root or fresh_dir(spark, "batched_sync")
+    log = ReceiptLog(spark, f"{folder}/receipts", further=StructType().add("request_records", "integer"))
+    payloads = build(spark, source_dir).payloads
+    return bulk_sync.batched_sync(payloads, Outbox(spark, f"{folder}/outbox"), log, run_id, transport, max_records, max_bytes)
+
+
 def resume_sync_run_with(
     spark: SparkSession, source_dir: str, transport: sync.Transport, run_id: str, receipts_path: str | None = None,
 ) -> DataFrame:
@@ -445,6 +467,14 @@ def duplicate_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     return contacts.shared_contacts(contacts.normalized_contacts(build(spark, source_dir).profiles))
 
 
+def probable_same_person(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-office customers with the online profile that is probably the same person."""
+    t = tables(spark, source_dir)
+    shared_dir(spark)
+    counter, online = (profile_plans.normalize_customers(rows) for rows in (t.counter_customers, t.customers))
+    return linkage.probable_same_person(counter, online)
+
+
 def oauth_provider_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Login providers on current profiles, and how many are truthy."""
     t = tables(spark, source_dir)
@@ -529,6 +559,17 @@ def category_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.category_affinity(b.details, b.order_keys, b.bridge, b.categories)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, amount and buyers by month, promoter and status, with every subtotal."""
+    return sales.sales_cube(build(spark, source_dir).resolved)
+
+
+def promoter_revenue_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spans in which each promoter's daily revenue kept its level."""
+    b = build(spark, source_dir)
+    return breaks.promoter_revenue_breaks(b.distinct_orders, b.promoters)
+
+
 def payment_truncation_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact versus truncated payable spend per profile, over the status roll-up's orders."""
     b = build(spark, source_dir)
@@ -754,6 +795,12 @@ def streaming_profile_order_counters(spark: SparkSession, source_dir: str, root:
     )
 
 
+def order_sessions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Each profile's orders in sessions that end with a day without orders."""
+    t = tables(spark, source_dir)
+    return feeds.order_sessions(spark, _table_path(source_dir, "shop_order"), t.customers, root or fresh_dir(spark, "order_sessions"))
+
+
 def receipt_stream_pending(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Staged records still undelivered, after consuming the receipt stream."""
     t = tables(spark, source_dir)

@@ -293,3 +293,19 @@ def payment_truncation_audit(placed_payable: DataFrame) -> DataFrame:
             _money(F.col("exact_total") - F.col("truncated_total")).alias("lost"),
         )
     )
+
+
+def sales_cube(resolved: DataFrame) -> DataFrame:
+    """Orders, amount and distinct buyers by month, promoter and status, with all
+    subtotals; ``by_`` columns tell which of the three a row is grouped by.
+
+    Orders are summed up for each buyer first, so what is copied for the eight
+    groupings is smaller and a hot promoter or month is spread over its buyers.
+    """
+    dims = [_month().alias("month"), F.col("promoter_id"), F.col("status")]
+    by_buyer = resolved.groupBy(*dims, "profile_key").agg(F.count("*").alias("n"), F.sum("payment").alias("paid"))
+    flags = [(F.grouping(c) == 0).alias(f"by_{c.removesuffix('_id')}") for c in ("month", "promoter_id", "status")]
+    return by_buyer.cube("month", "promoter_id", "status").agg(
+        *flags, F.sum("n").alias("orders"), _money(F.coalesce(F.sum("paid"), F.lit(0))).alias("amount"),
+        F.count_distinct("profile_key").alias("buyers"),
+    )

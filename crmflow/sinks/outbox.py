@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crmflow.sources.schemas import SYNC_OUTBOX, SYNC_RECEIPT
 
@@ -126,21 +127,22 @@ class Outbox:
 class ReceiptLog:
     """Append-only delivery receipts (``run_id, profile_key, ok, error, attempt, received_at``)."""
 
-    def __init__(self, spark: SparkSession, path: str, prior: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, prior: DataFrame | None = None, further: StructType = StructType()):
         """``prior`` holds receipts kept elsewhere (e.g. a read-only history) that
-        count as already received."""
+        count as already received. ``further`` columns are kept with each receipt."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.prior = prior
+        self.schema = StructType([*SYNC_RECEIPT, *further])
 
     def append(self, receipts: DataFrame) -> None:
-        receipts.select(*SYNC_RECEIPT.fieldNames()).write.mode("append").parquet(self.path)
+        receipts.select(*self.schema.fieldNames()).write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
         try:
-            own = self.spark.read.parquet(self.path).select(*SYNC_RECEIPT.fieldNames())
+            own = self.spark.read.parquet(self.path).select(*self.schema.fieldNames())
         except Exception as exc:
             if not _missing(exc):
                 raise
-            own = self.spark.createDataFrame([], SYNC_RECEIPT)
-        return own if self.prior is None else self.prior.select(*SYNC_RECEIPT.fieldNames()).unionByName(own)
+            own = self.spark.createDataFrame([], self.schema)
+        return own if self.prior is None else self.prior.select(*self.schema.fieldNames()).unionByName(own)

@@ -66,4 +66,5 @@ SCHEMAS: dict[str, StructType] = {
     "sync_outbox": SYNC_OUTBOX,
     "sync_receipt": SYNC_RECEIPT,
     "prebuilt_profile": PREBUILT_PROFILE,
+    "counter_customer": SHOP_CUSTOMER,
 }

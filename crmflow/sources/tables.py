@@ -94,3 +94,7 @@ class ShopTables:
     @cached_property
     def prebuilt(self) -> DataFrame:
         return self.table("prebuilt_profile")
+
+    @cached_property
+    def counter_customers(self) -> DataFrame:
+        return self.table("counter_customer")

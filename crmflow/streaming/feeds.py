@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from crmflow.functions import epoch_micros, from_epoch_micros, id_present, prefixed_key, profile_key
 from crmflow.operators import outbox as ob
+from crmflow.operators.identity import guest_alias_map, resolve_orders, with_profile_key
+from crmflow.operators.sessions import SESSION, join_sessions, session_parts
 from crmflow.options import PAYABLE_STATUSES
 from crmflow.sinks.buckets import BucketedTable
 from crmflow.sources.schemas import SHOP_CUSTOMER, SHOP_ORDER, SYNC_OUTBOX, SYNC_RECEIPT
@@ -111,8 +113,6 @@ def profile_order_counters(
     into the profile-keyed sink table.
     """
     use_rocksdb_state(spark)
-    from crmflow.operators.identity import guest_alias_map, with_profile_key
-
     aliases = guest_alias_map(customers)
     known = with_profile_key(customers).select("profile_key").distinct()
     orders = feed(spark, orders_path, SHOP_ORDER, max_files_per_trigger).dropDuplicates(["id"])
@@ -159,6 +159,30 @@ def pending_records(
     return ob.latest_staging(outbox).join(acked, ob.RECORD, "left_anti").select(*SYNC_OUTBOX.fieldNames())
 
 
+def order_sessions(
+    spark: SparkSession, orders_path: str, customers: DataFrame, root: str, gap_seconds: int = 86_400,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Buying sessions of each profile, kept up to date as orders arrive.
+
+    Copies are dropped by id in the state store. Each micro-batch joins its new orders
+    to the stored sessions of the same profiles and replaces these, so a late order may
+    extend a session or join two. No order is too late.
+    """
+    use_rocksdb_state(spark)
+    aliases = guest_alias_map(customers)
+    table = BucketedTable(spark, f"{root}/tables", "order_sessions", ["profile_key"])
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        parts = session_parts(resolve_orders(batch, aliases).where(F.col("profile_key").isNotNull()), gap_seconds)
+        stored = table.lookup(parts.select("profile_key").distinct(), SESSION)
+        table.merge_batch(join_sessions(stored.unionByName(parts), gap_seconds), batch_id)
+
+    orders = feed(spark, orders_path, SHOP_ORDER, max_files_per_trigger).dropDuplicates(["id"])
+    run_to_end(orders.writeStream.outputMode("append").foreachBatch(take), f"{root}/_checkpoint")
+    return table.read_or_empty(SESSION)
+
+
 CHANGE_COLUMNS = ["profile_key", "seq", "id", "guest_id", "first_name", "last_name", "mobile", "email"]
 
 

@@ -27,6 +27,7 @@ STREAMS = {
     "streaming_profile_order_counters": "streaming_profile_order_counters.sql",
     "receipt_stream_pending": "receipt_stream_pending.sql",
     "customer_change_stream_upsert": "customer_change_stream_upsert.sql",
+    "order_sessions": "order_sessions.sql",
 }
 
 
@@ -76,6 +77,23 @@ def test_restart_after_more_files_arrive(spark, tmp_path, run, table, sql):
     assert diff(df, (SQL / sql).read_text(), source) == ""
 
 
+def test_sessions_join_when_orders_arrive_late(spark, tmp_path):
+    """The split of the feed into batches, and its order, change nothing."""
+    source = data_dir("sf0.001")
+    folder = str(tmp_path / "orders")
+    spark.read.parquet(f"{source}/shop_order.parquet").repartition(5, F.rand(1)).write.parquet(folder)
+    customers = jobs.tables(spark, source).customers
+    root = fresh_dir(spark, "sessions")
+    late = sorted(glob.glob(f"{folder}/part-*.parquet"))[3:]
+    for file in late:
+        shutil.move(file, tmp_path / os.path.basename(file))
+    feeds.order_sessions(spark, folder, customers, root, max_files_per_trigger=1)
+    for file in late:
+        shutil.move(tmp_path / os.path.basename(file), file)
+    found = feeds.order_sessions(spark, folder, customers, root, max_files_per_trigger=1)
+    assert diff(found, (SQL / "order_sessions.sql").read_text(), source) == ""
+
+
 def test_watermark_drops_orders_that_arrive_too_late(spark, tmp_path):
     day = dt.datetime(2018, 3, 1)
 
