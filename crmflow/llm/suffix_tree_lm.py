@@ -34,14 +34,15 @@ SEGMENT = 2_000_000
 # Contexts of up to this many bytes are shared by all parts of the tree.
 BASE_DEPTH = 2
 BASE_PART = -1
-PART_BITS = 10
+# Training bytes for each part of the tree, so the number of parts grows with the corpus.
+PART_BYTES = 1_000_000
+MOST_PARTS = 1 << 24
 # Occurrences from which a context can tell anything about what follows it.
 MIN_COUNT = 2
 # Log-likelihood gain in nats that a longer context must bring over all its uses.
 MIN_GAIN = 12.0
-# So many of the most common grams are scored where the text is; a part names its first candidates.
-COMMON_GRAMS = 1 << 22
-PART_CANDIDATES = 1 << 15
+# So many of the most common grams are scored where the text is.
+COMMON_GRAMS = 1 << 21
 # Words above this share of all tokens, at most 1 / COMMON_SHARE, go to every task.
 COMMON_SHARE = 1e-6
 
@@ -99,10 +100,10 @@ def _unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(dtype).ravel()
 
 
-def _by_part(grams: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
-    """Packed grams and their values for each part of the tree."""
+def _by_part(grams: np.ndarray, values: np.ndarray, parts: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Packed grams and their values for each of the tree's ``parts``."""
     suffix = _low_bytes(grams >> 8, BASE_DEPTH + 1).astype(np.uint32)
-    part = ((suffix * np.uint32(2654435761)) >> np.uint32(32 - PART_BITS)).astype(np.uint16)
+    part = (suffix * np.uint32(2654435761)).astype(np.int64) * parts >> 32
     order = np.argsort(part, kind="stable")
     part, grams, values = part[order], grams[order], values[order]
     start = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
@@ -110,7 +111,7 @@ def _by_part(grams: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, bytes
         yield int(part[a]), _pack(grams[a:b]), _pack(values[a:b])
 
 
-def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def count_corpus(docs: DataFrame, tree_parts: int) -> tuple[DataFrame, DataFrame]:
     """``(part, grams, counts)`` and ``(word, n)`` over all texts of ``docs``; the end
     of a text counts as the word END. Grams and counts are packed, and a gram may be in
     several rows of its part. Those of ``BASE_PART`` have only the bytes of short contexts."""
@@ -122,7 +123,7 @@ def count_corpus(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         def flush() -> Iterator[pd.DataFrame]:
             if parts:
                 keys, n = _add_up(parts)
-                yield pd.DataFrame(_by_part(keys, n), columns=["part", "grams", "counts"]).assign(word=None, n=0)
+                yield pd.DataFrame(_by_part(keys, n, tree_parts), columns=["part", "grams", "counts"]).assign(word=None, n=0)
                 base[:] = [_add_up([*base, (_low_bytes(keys, BASE_DEPTH + 1), n)])]
                 parts.clear()
             if seen:
@@ -220,15 +221,17 @@ class CommonScores:
     slot. A gram whose slot is taken goes to the next table, and after the last it
     isn't known."""
 
-    SLOT_BITS = (22, 21)
+    SLOT_BITS = (21, 20)
 
-    def __init__(self, grams: np.ndarray, scores: np.ndarray):
-        self.tables = []
-        for bits in self.SLOT_BITS:
-            table = np.full(1 << bits, -1, dtype=np.int64), np.zeros(1 << bits, dtype=np.float32)
+    def __init__(self) -> None:
+        self.tables = [(np.full(1 << bits, -1, dtype=np.int64), np.zeros(1 << bits, dtype=np.float32)) for bits in self.SLOT_BITS]
+
+    def add(self, grams: np.ndarray, scores: np.ndarray) -> None:
+        for bits, (held, known) in zip(self.SLOT_BITS, self.tables):
             slots, first = np.unique(self._slots(grams, bits), return_index=True)
-            table[0][slots], table[1][slots] = grams[first], scores[first]
-            self.tables.append(table)
+            free = held[slots] == -1
+            slots, first = slots[free], first[free]
+            held[slots], known[slots] = grams[first], scores[first]
             grams, scores = np.delete(grams, first), np.delete(scores, first)
 
     @staticmethod
@@ -250,7 +253,7 @@ class CommonScores:
         return out, left
 
 
-def grow_tree(counted: DataFrame) -> tuple[DataFrame, list[Level], CommonScores]:
+def grow_tree(counted: DataFrame, tree_parts: int) -> tuple[DataFrame, list[Level], CommonScores]:
     """The tree of the counted ``(part, grams, counts)``: a table ``(part, k, pairs,
     counts)`` with a row for each level of a part, the levels that all parts share, and
     the scores of common grams."""
@@ -263,13 +266,15 @@ def grow_tree(counted: DataFrame) -> tuple[DataFrame, list[Level], CommonScores]
     table = short.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     keys, n = table["gram"].to_numpy().astype(np.int64), table["n"].to_numpy().astype(np.int64)
     base = _counted_levels(keys, n, range(BASE_DEPTH + 1))
+    # Parts hold unequally many common grams, so each names more than its share.
+    most = max(1024, 8 * COMMON_GRAMS // tree_parts)
     shared = counted.sparkSession.sparkContext.broadcast(base)
 
     def grow(part: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
         keys, n = _add_up(held)
         tree = SuffixTree([*shared.value, *_counted_levels(keys, n, range(BASE_DEPTH + 1, DEPTH + 1))]).prune()
         out = [(part, k, None, len(tree.levels[k][3]), *map(_pack, tree.levels[k][3:])) for k in range(BASE_DEPTH + 1, DEPTH + 1)]
-        often = np.argsort(-n, kind="stable")[:PART_CANDIDATES]
+        often = np.argsort(-n, kind="stable")[:most]
         keys, rank = keys[often], (4 * np.log2(n[often])).astype(int)
         scores = tree.log10(keys)
         out += [(part, None, r, (rank == r).sum(), _pack(keys[rank == r]), _pack(scores[rank == r])) for r in np.unique(rank)]
@@ -296,10 +301,12 @@ def grow_tree(counted: DataFrame) -> tuple[DataFrame, list[Level], CommonScores]
     candidates = grown.where("rank IS NOT NULL")
     sizes = candidates.groupBy("rank").agg(F.sum("size").alias("size")).toPandas().sort_values("rank", ascending=False)
     taken = sizes["rank"][sizes["size"].cumsum() <= COMMON_GRAMS].tolist()
-    common = candidates.where(F.col("rank").isin(taken)).select("rank", "pairs", "counts").toPandas().sort_values("rank", ascending=False)
-    grams = np.concatenate([np.array([], dtype=np.int64), *map(_unpack, common["pairs"])])
-    scores = np.concatenate([np.array([]), *(_unpack(c, np.float64) for c in common["counts"])])
-    return grown.where("k IS NOT NULL").select("part", "k", "pairs", "counts"), base, CommonScores(grams, scores)
+    table = candidates.where(F.col("rank").isin(taken)).select("rank", "pairs", "counts").toArrow()
+    ranks, common = table["rank"].to_numpy(), CommonScores()
+    for rank in taken:  # the most frequent first
+        rows = np.flatnonzero(ranks == rank)
+        common.add(*(np.concatenate([_unpack(table[c][int(i)].as_py(), kind) for i in rows]) for c, kind in (("pairs", np.int64), ("counts", np.float64))))
+    return grown.where("k IS NOT NULL").select("part", "k", "pairs", "counts"), base, common
 
 
 def _score_rare(rare: DataFrame, tree: DataFrame, base: list[Level]) -> DataFrame:
@@ -342,8 +349,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     are scored each; a null id is kept; further columns are ignored; without
     training texts all bytes are equally likely; an empty ``docs`` gives no rows.
     """
-    counted, vocabulary = count_corpus(training)
-    tree, base_levels, common_grams = grow_tree(counted)
+    size = training.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tree_parts = min(max(size // PART_BYTES, 64), MOST_PARTS)
+    counted, vocabulary = count_corpus(training, tree_parts)
+    tree, base_levels, common_grams = grow_tree(counted, tree_parts)
     stats = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     tokens, norm = stats["tokens"], math.log10(stats["tokens"] + stats["words"] + 1)
     is_common = F.col("n") > COMMON_SHARE * tokens
@@ -358,7 +367,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             if rare_grams:
                 grams, owners = map(np.concatenate, zip(*rare_grams))
                 # Rows of one task are in no other chunk, and its chunks start at different rows.
-                found = pd.DataFrame(_by_part(grams, owners), columns=["part", "grams", "owners"])
+                found = pd.DataFrame(_by_part(grams, owners, tree_parts), columns=["part", "grams", "owners"])
                 yield found.assign(row=owners[0]).reindex(columns=columns).astype(kinds)
                 rare_grams.clear()
 
