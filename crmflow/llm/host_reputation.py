@@ -11,6 +11,7 @@ show as much without any prior, so a host with few or no outcomes stays.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -83,18 +84,36 @@ def _own_lower(n: Column, blocked: Column, z: float) -> Column:
     return rate - F.lit(z) * F.sqrt(rate * (1 - rate) / (n + 2))
 
 
-def host_rates(outcomes: DataFrame, z: float) -> DataFrame:
+# Below two-letter country domains, hosts are also registered under these labels: example.co.uk.
+SHARED_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
+
+
+def host_levels(host: Column, suffixes: Collection[str]) -> tuple[Column, Column]:
+    """The suffix of a host, below which anyone can register a domain, and its registered
+    domain, one label longer. The suffix is the longest of ``suffixes`` that fits, else a
+    shared label with its country's, else the last label."""
+    labels = lambda n: F.substring_index(host, ".", -n)
+    shared = host.rlike(rf"(^|\.)({'|'.join(SHARED_LABELS)})\.[a-z]{{2}}$")
+    suffix, domain = F.when(shared, labels(2)).otherwise(labels(1)), F.when(shared, labels(3)).otherwise(labels(2))
+    for known in sorted(suffixes, key=len):
+        fits, n = (host == known) | host.endswith("." + known), known.count(".") + 1
+        suffix, domain = F.when(fits, known).otherwise(suffix), F.when(fits, labels(n + 1)).otherwise(domain)
+    return suffix, domain
+
+
+def host_rates(outcomes: DataFrame, z: float, suffixes: Collection[str] = ()) -> DataFrame:
     """``(host, n, blocked, rate, lower)`` from ``outcomes(host, blocked)``, where
     ``blocked`` is 0 or 1, or null for a page without an outcome.
 
     ``lower`` lies ``z`` posterior standard deviations below ``rate``, but not above
-    what the outcomes of the host or of its domain show by themselves. The suffix is
-    the host's last label, the registered domain its last two.
+    what the outcomes of the host or of its domain show by themselves. For suffixes and
+    domains see ``host_levels``.
     """
+    suffix, domain = host_levels(F.col("host"), suffixes)
     hosts = materialize(
         outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1)),
+        .withColumn("domain", domain)
+        .withColumn("suffix", suffix),
         "host-outcomes",
     )
     sums = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
@@ -113,14 +132,17 @@ def host_rates(outcomes: DataFrame, z: float) -> DataFrame:
     return out.select("host", "n", "blocked", "rate", lower.alias("lower"))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float = 1.645) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float = 1.645, suffixes: Collection[str] = ()
+) -> DataFrame:
     """One row per row of ``pages(page_id, url)``: ``page_id, host, path, rule,
     verdict, rate, lower``.
 
     ``rule`` names the longest fitting rule and decides ``verdict``. Without one,
     the page is blocked when its host's ``lower`` bound exceeds ``limit``. A null
     url, or one without ``://``, has an empty host and path and shares the
-    reputation of other such pages. Repeated rows are judged alike and each
+    reputation of other such pages. ``suffixes`` names further domains below which anyone
+    can register, such as those of hosting services. Repeated rows are judged alike and each
     counts as an outcome; further columns are ignored; an empty table gives none.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -130,7 +152,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float
         _pick(rules, F.col("host"), F.col("path"), lambda r: "allow" if r.allow else "block").cast("string").alias("ruled"),
     )
     rates = materialize(
-        host_rates(ruled.select("host", F.when(F.col("ruled") == "block", 1).when(F.col("ruled") == "allow", 0).alias("blocked")), z),
+        host_rates(ruled.select("host", F.when(F.col("ruled") == "block", 1).when(F.col("ruled") == "allow", 0).alias("blocked")), z, suffixes),
         "host-rates",
     )
     verdict = F.coalesce("ruled", F.when(F.col("lower") > F.lit(limit), "block").otherwise("allow"))
