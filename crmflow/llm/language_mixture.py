@@ -5,6 +5,10 @@ text is taken as a mixture of languages: expectation-maximisation estimates thei
 shares from the grams' likelihoods. Languages enter the text's set one by one, as long
 as the likelihood gains more than a penalty for each further language; the language
 with the largest share is the prediction.
+
+A text in a language that wasn't learned still has a nearest one. So its grams are
+finally shared out between the languages found and an even spread over all grams: what falls to
+the spread is text that no learned language explains.
 """
 
 from __future__ import annotations
@@ -56,11 +60,11 @@ class LanguageModel:
             w = w * ((n / mixed) @ p) / n.sum()
         return w, float(n @ np.log(p @ w))
 
-    def predict(self, text: str) -> tuple[str, float, dict[str, float]]:
-        """The main language, how sure it is (0 to 1), and all shares. A text
-        without letters is ``und`` with certainty 0."""
+    def predict(self, text: str) -> tuple[str, float, dict[str, float], float]:
+        """The main language, how sure it is (0 to 1), all shares, and how much of the
+        text they explain. A text without letters is ``und`` with certainty 0."""
         if not self.languages or not LETTER.search(text):
-            return UNKNOWN, 0.0, {}
+            return UNKNOWN, 0.0, {}, 0.0
         seen, n = gram_counts(text)
         p = self.p[seen]
         alone = n @ np.log(p)
@@ -78,7 +82,9 @@ class LanguageModel:
         top = chosen[int(shares.argmax())]
         # The share in the mixture, times the chance that no other single language explains the text.
         rivals = np.exp(np.clip((np.delete(alone, chosen) - alone[top]) * EVIDENCE, -700, 0)).sum()
-        return self.languages[top], float(shares.max() / (1 + rivals)), {self.languages[c]: float(s) for c, s in zip(chosen, shares)}
+        (explained, _), _ = self._shares(np.stack([p[:, chosen] @ shares, np.full(len(seen), 1 / BUCKETS)], axis=1), n)
+        found = {self.languages[c]: float(s) for c, s in zip(chosen, shares)}
+        return self.languages[top], float(shares.max() / (1 + rivals)), found, float(explained)
 
 
 def learn_languages(labelled: DataFrame) -> LanguageModel:
@@ -104,24 +110,24 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def language_of(text: Column, labelled: DataFrame) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``shares`` for each text, with the
-    languages learned from ``labelled(text, lang)``.
+    """A struct of ``lang_pred``, ``score``, ``shares`` and ``explained`` for each text, with
+    the languages learned from ``labelled(text, lang)``.
 
     ``score`` is the certainty from 0 to 1, ``shares`` maps each language found to its
-    share. A text that is null, empty or without a letter, or any text when nothing is
+    share, ``explained`` is the share of the text that they explain. A text that is null, empty or without a letter, or any text when nothing is
     labelled, gives ``und`` and 0.
     """
     shared = labelled.sparkSession.sparkContext.broadcast(learn_languages(labelled))
 
-    @F.pandas_udf("lang_pred string, score double, shares map<string,double>")
+    @F.pandas_udf("lang_pred string, score double, shares map<string,double>, explained double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "shares"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score", "shares", "explained"])
 
     return predict(text_or_empty(text))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(doc_id, lang_pred, score, shares)`` for each row of ``docs(doc_id, text)``,
+    """``(doc_id, lang_pred, score, shares, explained)`` for each row of ``docs(doc_id, text)``,
     see ``language_of``. Repeated rows and null ids give a row each; further columns
     are ignored; an empty table gives no rows."""
     small_batches(docs)
@@ -129,10 +135,10 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some learned language, with all columns.
-    Without any labelled text all rows stay."""
+    """The rows of ``docs`` whose text is in learned languages for the most part, with all
+    columns. Texts without a letter go too. Without any labelled text all rows stay."""
     if labelled.where("text IS NOT NULL AND lang IS NOT NULL").isEmpty():
         return docs
     small_batches(docs)
     rows = docs.select(F.struct(*docs.columns).alias("row"), language_of(F.col("text"), labelled).alias("found"))
-    return rows.where(F.col("found.lang_pred") != UNKNOWN).select("row.*")
+    return rows.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.explained") >= 0.5)).select("row.*")

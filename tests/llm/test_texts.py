@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,18 @@ def test_languages(docs):
     assert language_mixture.drop_unknown_languages(docs, docs).count() == len(ROWS) - 4
 
 
+def test_texts_that_no_learned_language_explains_are_dropped(spark):
+    # Made up for the test: two known languages, two unknown ones and random letters.
+    known = {"en": "the old house stands by the river and the children play in the garden ", "de": "das alte Haus steht am Fluss und die Kinder spielen im Garten "}
+    rng = random.Random(7)
+    noise = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz  ") for _ in range(400))
+    greek = "Η γάτα κοιμάται στο τραπέζι της κουζίνας και δεν θέλει να την ενοχλήσει κανείς."
+    rows = [(lang, text * n) for lang, text in known.items() for n in (1, 3, 20, 200)] + [("noise", noise), ("el", greek), ("el", greek * 20)]
+    docs = spark.createDataFrame(rows, "lang string, text string").withColumn("doc_id", F.monotonically_increasing_id())
+    kept = language_mixture.drop_unknown_languages(docs, docs.where(F.col("lang").isin(*known))).collect()
+    assert sorted(r.lang for r in kept) == ["de"] * 4 + ["en"] * 4
+
+
 def test_quality_separates_marked_texts(spark, docs):
     good = [(i, " ".join(WORDS[i % 7 :] + [str(i)]), 1) for i in range(40)]
     bad = [(i, " ".join(w + "###" for w in WORDS[i % 7 :]), 0) for i in range(40, 80)]
