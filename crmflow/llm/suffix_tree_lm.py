@@ -35,7 +35,7 @@ SEGMENT = 2_000_000
 BASE_DEPTH = 2
 BASE_PART = -1
 # Training bytes for each part of the tree, so the number of parts grows with the corpus.
-PART_BYTES = 1_000_000
+PART_BYTES = 500_000
 MOST_PARTS = 1 << 24
 # Occurrences from which a context can tell anything about what follows it.
 MIN_COUNT = 2
@@ -139,7 +139,7 @@ def count_corpus(docs: DataFrame, tree_parts: int) -> tuple[DataFrame, DataFrame
                 parts.append(np.unique(grams, return_counts=True))
             if len(parts) > 1:
                 parts[:] = [_add_up(parts)]
-            if len(seen) > 1_000_000 or parts and len(parts[0][0]) > 4_000_000:
+            if len(seen) > 1_000_000 or parts and len(parts[0][0]) > SEGMENT:
                 yield from flush()
         yield from flush()
         for keys, n in base:
