@@ -65,9 +65,16 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000.0)
 
 
+def _is_text(c: ColumnOrName) -> Column:
+    """Whether a column holds text, known when the query is planned."""
+    return F.typeof(_col(c)) == F.lit("string")
+
+
 def id_present(c: ColumnOrName) -> Column:
-    """True when an id, a number or text, is neither NULL, 0 nor ''; never NULL itself."""
-    return F.coalesce(~_col(c).cast("string").isin("0", ""), F.lit(False))
+    """True when a numeric id is neither NULL nor 0, or a text id neither NULL nor '';
+    never NULL itself."""
+    text = _col(c).cast("string")
+    return F.coalesce(F.when(_is_text(c), text != "").otherwise(text.try_cast("double") != 0), F.lit(False))
 
 
 def prefixed_key(prefix: str, c: ColumnOrName) -> Column:
@@ -84,7 +91,9 @@ def profile_key(id_col: ColumnOrName = "id", guest_col: ColumnOrName = "guest_id
 
 def is_from_guest(guest_col: ColumnOrName = "guest_id") -> Column:
     """True when the guest id is a positive number, also as text; anything else gives false."""
-    return F.coalesce(_col(guest_col).try_cast("double") > F.lit(0), F.lit(False))
+    text = _col(guest_col).cast("string")
+    number = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.coalesce(number & (text.try_cast("double") > 0), F.lit(False))
 
 
 def full_name(first: ColumnOrName = "first_name", last: ColumnOrName = "last_name") -> Column:
@@ -101,7 +110,7 @@ def truncate_amount(c: ColumnOrName) -> Column:
     """Whole part of an amount, toward zero: 12.90 -> 12, -3.70 -> -3. Of text, the
     integer it starts with: ' 12.5 CNY' -> 12; NULL without one."""
     digits = F.regexp_extract(_col(c).cast("string"), r"^\s*([+-]?\d+)", 1)
-    return F.nullif(digits, F.lit("")).try_cast("bigint")
+    return F.when(_is_text(c), F.nullif(digits, F.lit("")).try_cast("bigint")).otherwise(_col(c).try_cast("bigint"))
 
 
 def _json_value_falsy(value_json: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +31,8 @@ def test_login_flag_needs_valid_json(spark):
 
 
 @pytest.mark.parametrize("kind, given, present, guest", [
-    ("string", "guest1", True, False), ("string", "12", True, True), ("string", "0", False, False), ("string", "", False, False),
+    ("string", "guest1", True, False), ("string", "12", True, True), ("string", "0", True, False), ("string", "", False, False),
+    ("string", "7d", True, False), ("string", "NaN", True, False), ("string", " 7 ", True, True), ("string", "-1", True, False), ("double", 0.0, False, False),
     ("bigint", 7, True, True), ("bigint", -1, True, False), ("bigint", 0, False, False), ("bigint", None, False, False),
 ])
 def test_ids_may_be_numbers_or_text(spark, kind, given, present, guest):
@@ -40,3 +43,11 @@ def test_ids_may_be_numbers_or_text(spark, kind, given, present, guest):
 @pytest.mark.parametrize("given, whole", [("12.90", 12), (" -3.7 CNY", -3), ("7", 7), ("x7", None), ("", None), (None, None)])
 def test_text_amounts_keep_their_leading_integer(spark, given, whole):
     assert value(spark, "string", given, fx.truncate_amount) == whole
+
+
+@pytest.mark.parametrize("kind, given, whole", [
+    ("double", 12345678.9, 12345678), ("double", -0.00001, 0), ("double", -3.7, -3), ("decimal(18,2)", Decimal("-12.90"), -12),
+    ("bigint", 5, 5), ("double", None, None),
+])
+def test_numeric_amounts_are_cut_toward_zero(spark, kind, given, whole):
+    assert value(spark, kind, given, fx.truncate_amount) == whole
