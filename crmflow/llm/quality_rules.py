@@ -1,17 +1,18 @@
 """Quality rules whose cutoffs keep a bound on false rejections.
 
-A rule rejects a document when a measure of its text exceeds a cutoff. Cutoffs
-are not set by hand: for each stratum of text lengths and each measure, the lowest
-cutoff is taken for which labelled good documents prove that at most ``risk`` of
-the stratum's good documents are rejected by it. The proof is an exact binomial
-test at a level divided by the number of all tests (Bonferroni), so that with
-probability ``1 - error`` no chosen cutoff breaks its bound. Where the labels are too few to
-prove a cutoff, the rule stays off.
+A rule rejects a document when a measure of its text exceeds a cutoff. Cutoffs are not
+set by hand. The labelled good documents are split in two by their text. In each stratum
+of text lengths, one half proposes sets of cutoffs, from the loosest to the strictest;
+the other half, the holdout, tests them in this order: an exact binomial test must show
+that the whole set rejects at most ``risk`` of the stratum's good documents. The strictest set
+before the first failure is used. A fixed order needs no correction for its length, so
+the level is only divided by the number of strata, and with probability ``1 - error`` no
+stratum breaks its bound. Where the labels are too few to prove any set, the rules stay off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmflow.llm.common import SPACE, materialize, text_or_empty
@@ -19,7 +20,8 @@ from crmflow.llm.common import SPACE, materialize, text_or_empty
 SYMBOLS = "#*$%&|<>"
 # Upper ends of the strata, in words; the last stratum is open.
 STRATA = (150, 400, 1000)
-CUTOFFS = (0.005, 0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7, 0.9)
+# A set of cutoffs lets pass so large a share of the proposing half by each measure.
+LEVELS = (1.0, 0.9995, 0.999, 0.998, 0.996)
 
 
 def _repeated_words(words: Column, windows: Column) -> Column:
@@ -42,7 +44,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line),
-    ``n_repeat_words``, ``n_lines`` (lines with a word) and ``n_capitals``.
+    ``n_repeat_words``, ``n_lines`` (lines with a word), ``n_capitals`` and
+    ``text_hash``, which tells copies of a text.
     Windows are compared by a 64-bit hash within one document.
     """
     split = docs.select("doc_id", text_or_empty().alias("text")).select(
@@ -63,7 +66,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").cast("long").alias("n_lines"),
         F.char_length(F.regexp_replace("text", r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
-        "words", F.sort_array(windows).alias("windows"),
+        F.xxhash64("text").alias("text_hash"), "words", F.sort_array(windows).alias("windows"),
     )
     return counted.withColumn("n_repeat_words", _repeated_words(F.col("words"), F.col("windows"))).drop("words", "windows")
 
@@ -118,23 +121,33 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k <= n * p, F.least(F.lit(1.0), F.exp(top) * total)).otherwise(F.lit(1.0))
 
 
+def _exceeded(rates: dict[str, Column], cutoffs: Column) -> Column:
+    """The names of the measures above their cutoffs."""
+    return F.array_compact(F.array(*(F.when(rate > F.get(cutoffs, F.lit(i)), F.lit(name)) for i, (name, rate) in enumerate(rates.items()))))
+
+
 def safe_cutoffs(good: DataFrame, risk: float, error: float) -> DataFrame:
-    """``(stratum, rule, cutoff, n_good, n_rejected)``: the lowest proven cutoff of
-    each stratum and rule, from the measures of labelled good documents.
-    ``risk`` is the largest share of good documents that one rule may reject."""
-    tests = (len(STRATA) + 1) * len(_rates()) * len(CUTOFFS)
-    counts = good.groupBy(_stratum().alias("stratum")).agg(
-        F.count("*").alias("n_good"),
-        F.array(*(
-            F.struct(F.lit(name).alias("rule"), F.lit(cut).alias("cutoff"), F.count_if(rate > cut).alias("n_rejected"))
-            for name, rate in _rates().items() for cut in CUTOFFS
-        )).alias("tests"),
+    """``(stratum, level, cutoffs, n_good, n_rejected)``: the strictest proven set of cutoffs
+    of each stratum, one for each measure, from the measures of labelled good documents. Copies of a
+    text count once. ``risk`` is the largest share of good documents that a set may reject."""
+    texts = good.dropDuplicates(["text_hash"]).select(
+        _stratum().alias("stratum"), *(rate.alias(name) for name, rate in _rates().items()),
+        (F.pmod(F.xxhash64("text_hash"), F.lit(2)) == 0).alias("proposes"),
+    )
+    levels = F.array(*map(F.lit, LEVELS))
+    found = texts.where("proposes").groupBy("stratum").agg(*(F.percentile_approx(n, levels, 100_000).alias(n) for n in _rates()))
+    sets = found.select("stratum", F.posexplode(F.arrays_zip(*_rates())).alias("level", "cut")).select(
+        "stratum", "level", F.array(*(F.col(f"cut.{n}") for n in _rates())).alias("cutoffs")
     )
-    flat = counts.select("stratum", "n_good", F.inline("tests"))
-    proven = flat.where(binomial_tail(F.col("n_rejected"), F.col("n_good"), risk) <= error / tests)
-    return proven.groupBy("stratum", "rule").agg(
-        F.min("cutoff").alias("cutoff"), F.max("n_good").alias("n_good"), F.max_by("n_rejected", -F.col("cutoff")).alias("n_rejected")
+    rejected = F.size(_exceeded({n: F.col(n) for n in _rates()}, F.col("cutoffs"))) > 0
+    tested = texts.where("NOT proposes").join(F.broadcast(sets), "stratum").groupBy("stratum", "level").agg(
+        F.first("cutoffs").alias("cutoffs"), F.count("*").alias("n_good"), F.count_if(rejected).alias("n_rejected")
     )
+    fails = binomial_tail(F.col("n_rejected"), F.col("n_good"), risk) > error / (len(STRATA) + 1)
+    before = Window.partitionBy("stratum").orderBy("level")
+    proven = tested.withColumn("fails", F.max(fails).over(before)).where("NOT fails")
+    row = F.struct("level", "cutoffs", "n_good", "n_rejected")
+    return proven.groupBy("stratum").agg(F.max_by(row, "level").alias("r")).select("stratum", "r.*")
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
@@ -143,16 +156,14 @@ def apply_rules(docs: DataFrame, labels: DataFrame, risk: float = 0.01, error: f
 
     ``labels(doc_id, quality)`` marks good documents with 1; other and null values
     prove nothing. A document is kept unless the base rules fail it or a measure
-    exceeds its stratum's proven cutoff. A null or empty text fails the base
+    exceeds its cutoff in the stratum's proven set. A null or empty text fails the base
     rules. Repeated rows are measured and returned each; further columns are
     ignored; an empty table gives no rows.
     """
     measured = materialize(text_measures(docs).withColumn("base_failed", base_failed()), "measures")
     good = measured.where("not base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = safe_cutoffs(good, risk, error).collect()  # at most one row for each stratum and rule
-    rates = _rates()
-    failed = [
-        F.when((_stratum() == c["stratum"]) & (rates[c["rule"]] > c["cutoff"]), F.lit(c["rule"])) for c in cutoffs
-    ]
-    out = measured.withColumn("failed_rules", F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>"))
+    cutoffs = F.lit(None).cast("array<double>")
+    for row in safe_cutoffs(good, risk, error).collect():  # at most one for each stratum
+        cutoffs = F.when(_stratum() == row["stratum"], F.array(*map(F.lit, row["cutoffs"]))).otherwise(cutoffs)
+    out = measured.drop("text_hash").withColumn("failed_rules", _exceeded(_rates(), cutoffs))
     return out.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
