@@ -32,7 +32,7 @@ from crmflow.operators import (
     sketches,
 )
 from crmflow.operators import outbox as ob
-from crmflow.plans import bulk_sync, incremental, linkage, models, sync
+from crmflow.plans import bulk_sync, disclosure, incremental, linkage, models, people, sync
 from crmflow.plans import profiles as profile_plans
 from crmflow.plans.profiles import BASE_COLUMNS, ProfileBuild, full_payload, profile_columns, profile_payload
 from crmflow.session import configure, fresh_dir, shared_dir
@@ -475,6 +475,25 @@ def probable_same_person(spark: SparkSession, source_dir: str) -> DataFrame:
     return linkage.probable_same_person(counter, online)
 
 
+def unified_customer_profiles(spark: SparkSession, source_dir: str, merges: DataFrame | None = None) -> DataFrame:
+    """One finished profile per person from online and box-office customers. ``merges(u, v)``
+    are pairs of profile keys confirmed as one person; by default those that share
+    an email and a name."""
+    t = tables(spark, source_dir)
+    b = ProfileBuild(people.all_customers(t.customers, t.counter_customers), t.orders, t.details, t.bridge, t.categories, t.promoters)
+    return people.unified_profiles(b, people.same_email_and_name(b.profiles) if merges is None else merges)
+
+
+def customer_data_export(spark: SparkSession, source_dir: str, ids: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Every row held about the registered customers in ``ids(id)``, as JSON records. Also
+    writes them into ``output_dir``, a new folder, as one file for each customer."""
+    configure(spark)
+    names = ("shop_customer", "shop_order", "order_detail", "sync_outbox", "sync_receipt")
+    held = disclosure.held_records(ids, *(spark.read.parquet(_table_path(source_dir, name)) for name in names)).checkpoint()
+    disclosure.write_documents(held, output_dir or fresh_dir(spark, "customer_data"))
+    return held
+
+
 def oauth_provider_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """Login providers on current profiles, and how many are truthy."""
     t = tables(spark, source_dir)

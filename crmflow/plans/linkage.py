@@ -24,7 +24,7 @@ SUBSETS = [s for n in range(1, len(FIELDS) + 1) for s in combinations(range(len(
 
 
 @F.pandas_udf(StringType())
-def _plain_name(names: pd.Series) -> pd.Series:
+def plain_name(names: pd.Series) -> pd.Series:
     """Names in Unicode NFC and lower case with single spaces; NULL when empty."""
     return names.map(lambda n: " ".join(unicodedata.normalize("NFC", n).lower().split()) or None if n else None)
 
@@ -32,7 +32,7 @@ def _plain_name(names: pd.Series) -> pd.Series:
 def _by_agreement(profiles: DataFrame) -> DataFrame:
     """``(fields, value, profile_key)``: each profile once for every set of fields it has."""
     values = [
-        F.when(F.col("guest_id") > 0, F.col("guest_id").cast("string")), email_norm("email"), phone_norm("phone"), _plain_name("name"),
+        F.when(F.col("guest_id") > 0, F.col("guest_id").cast("string")), email_norm("email"), phone_norm("phone"), plain_name("name"),
     ]
     named = profiles.select("profile_key", *(v.alias(f) for v, f in zip(values, FIELDS))).checkpoint()
     sets = [
