@@ -58,4 +58,6 @@ def write_documents(records: DataFrame, folder: str) -> None:
     ``<folder>/customer_id=<id>``, a line for each record. Rows are streamed to the
     file, so a customer with very many of them needs no more memory."""
     line = F.concat(F.lit('{"source":"'), "source", F.lit('","record":'), "record", F.lit("}"))
-    records.select("customer_id", line.alias("value")).repartition("customer_id").write.partitionBy("customer_id").text(folder)
+    # Opening files takes most of the time, so all partitions are kept, however small.
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    records.select("customer_id", line.alias("value")).repartition(parts, "customer_id").write.partitionBy("customer_id").text(folder)
