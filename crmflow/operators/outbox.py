@@ -20,14 +20,19 @@ RECORD = ["run_id", "profile_key"]
 def latest_staging(outbox: DataFrame) -> DataFrame:
     """One row per (run_id, profile_key): payload and staged_at of the latest
     staging (largest staged_at, then largest payload), plus ``stagings``."""
-    order = F.struct("staged_at", "payload")
     return (
         outbox.groupBy(*RECORD)
-        .agg(F.max_by(F.struct("payload", "staged_at"), order).alias("_s"), F.count("*").alias("stagings"))
+        .agg(F.max(F.struct("staged_at", "payload")).alias("_s"), F.count("*").alias("stagings"))
         .select(*RECORD, "_s.payload", "_s.staged_at", "stagings")
     )
 
 
+def latest_undelivered(outbox: DataFrame, acked: DataFrame) -> DataFrame:
+    """``latest_staging`` of the records that aren't in ``acked``. These are dropped first, by a
+    hash of their keys, so that only payloads which are still to be delivered get sorted."""
+    return latest_staging(outbox.join(acked.hint("shuffle_hash"), RECORD, "left_anti"))
+
+
 def retained(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """The stagings worth keeping across runs, with their ``state``: per profile the
     newest one that was delivered, and the newest of all if it still awaits delivery.
@@ -72,7 +77,7 @@ def pending(outbox: DataFrame, receipts: DataFrame) -> DataFrame:
     """Staged records without an ok receipt of the same run, with the payload
     and staged_at of their latest staging."""
     acked = receipts.where(F.col("ok")).select(*RECORD).distinct()
-    return latest_staging(outbox).join(acked, RECORD, "left_anti").select(*RECORD, "payload", "staged_at")
+    return latest_undelivered(outbox, acked).select(*RECORD, "payload", "staged_at")
 
 
 def delivery_summary(outbox: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ def pending_records(
     writer = acks.writeStream.format("parquet").option("path", f"{root}/acked").outputMode("append")
     run_to_end(writer, f"{root}/_checkpoint")
     acked = spark.read.schema("run_id string, profile_key string").parquet(f"{root}/acked")
-    return ob.latest_staging(outbox).join(acked, ob.RECORD, "left_anti").select(*SYNC_OUTBOX.fieldNames())
+    return ob.latest_undelivered(outbox, acked).select(*SYNC_OUTBOX.fieldNames())
 
 
 def order_sessions(
