@@ -168,3 +168,12 @@ def test_run_names_stay_text(spark, run_id):
     box = Outbox(spark, fresh_dir(spark, "named"))
     box.stage(spark.createDataFrame([("uid1", "{}")], "profile_key string, payload string"), run_id)
     assert box.is_staged(run_id) and [r["run_id"] for r in box.records(run_id).collect()] == [run_id]
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    table = BucketedTable(spark, fresh_dir(spark, "large_bucket"), "t", ["k"], buckets=1)
+    rows = spark.range(0, 40_000, 1, 8).select(F.col("id").alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    merged = table.merge(rows)
+    assert len(merged.inputFiles()) > 1
+    assert merged.exceptAll(rows).isEmpty() and merged.count() == 40_000
