@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import os
+import uuid
+from collections.abc import Callable, Collection, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmflow.functions import id_present, prefixed_key, to_json_keep_nulls
 from crmflow.operators import identity
+from crmflow.session import is_local_path, local_path
 
 SECRET = ("password",)
 
@@ -53,11 +58,52 @@ def held_records(
     )
 
 
+def _write_files(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes rows sorted by customer to one file for each. A file gets its name when it is whole,
+    so a task that is run again replaces it."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        who, out, files = None, None, 0
+
+        def finish() -> None:
+            if out is not None:
+                out.close()
+                os.replace(out.name, f"{folder}/customer_id={who}/part-00000.txt")
+
+        for batch in batches:
+            ids, lines = batch.column("customer_id").to_numpy(), batch.column("value")
+            starts = np.concatenate([[0], np.flatnonzero(ids[1:] != ids[:-1]) + 1, [len(ids)]]) if len(ids) else []
+            for first, end in zip(starts[:-1], starts[1:]):
+                if ids[first] != who:
+                    finish()
+                    who, files = int(ids[first]), files + 1
+                    os.makedirs(f"{folder}/customer_id={who}", exist_ok=True)
+                    out = open(f"{folder}/customer_id={who}/.{uuid.uuid4().hex}", "w", encoding="utf-8", newline="\n")
+                out.writelines(f"{line}\n" for line in lines.slice(first, end - first).to_pylist())
+        finish()
+        yield pa.RecordBatch.from_pydict({"files": [files]})
+
+    return write
+
+
 def write_documents(records: DataFrame, folder: str) -> None:
     """Write one JSON Lines file for each customer into the new folder
     ``<folder>/customer_id=<id>``, a line for each record. Rows are streamed to the
-    file, so a customer with very many of them needs no more memory."""
+    file, so a customer with very many of them needs no more memory.
+
+    On a mounted folder, tasks open the files themselves: Hadoop's local file system starts a
+    process for each file's permissions, which takes far longer than writing it.
+    """
+    spark = records.sparkSession
     line = F.concat(F.lit('{"source":"'), "source", F.lit('","record":'), "record", F.lit("}"))
     # Opening files takes most of the time, so all partitions are kept, however small.
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    records.select("customer_id", line.alias("value")).repartition(parts, "customer_id").write.partitionBy("customer_id").text(folder)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = records.select("customer_id", line.alias("value")).repartition(parts, "customer_id")
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    if not is_local_path(folder) or not (folder.startswith("file:") or default.startswith("file:")):
+        rows.write.partitionBy("customer_id").text(folder)
+        return
+    path = os.path.abspath(local_path(folder))
+    os.makedirs(path)
+    written = rows.sortWithinPartitions("customer_id").mapInArrow(_write_files(path), "files bigint")
+    written.write.format("noop").mode("overwrite").save()
+    open(f"{path}/_SUCCESS", "x").close()

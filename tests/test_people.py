@@ -12,7 +12,7 @@ import pytest
 
 from crmflow import jobs
 from crmflow.functions import email_norm
-from crmflow.plans import people
+from crmflow.plans import disclosure, people
 from crmflow.plans.profiles import ProfileBuild, status_columns
 from tests.conftest import data_dir
 
@@ -112,3 +112,21 @@ def test_data_export_holds_every_row_of_those_who_asked(spark, folder, tmp_path)
             doc = json.loads(line)
             lines[int(f.parent.name.split("=")[1]), doc["source"], json.dumps(doc["record"], sort_keys=True)] += 1
     assert lines == want
+
+
+def test_a_customers_folder_holds_one_whole_file_and_nothing_else(spark, tmp_path):
+    # made-up records; with small batches, a customer's lines reach the writer in several parts
+    rows = [(i, "shop_order", json.dumps({"id": n, "status": "售出"}, ensure_ascii=False)) for i in (7, -14, 21) for n in range(i % 10 * 5)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        disclosure.write_documents(spark.createDataFrame(rows, "customer_id long, source string, record string"), f"file:{tmp_path}/out")
+    finally:
+        spark.conf.set(size, before)
+    found = Counter()
+    for folder in (tmp_path / "out").glob("customer_id=*"):
+        (file,) = folder.iterdir()
+        for line in file.read_text(encoding="utf-8").splitlines():
+            found[int(folder.name.split("=")[1]), json.dumps(json.loads(line)["record"], ensure_ascii=False)] += 1
+    assert found == Counter((i, record) for i, _, record in rows)
