@@ -14,6 +14,7 @@ from crmflow import jobs
 from crmflow.operators import changes, json_batches
 from crmflow.operators import outbox as ob
 from crmflow.plans import incremental
+from crmflow.plans.profiles import ProfileBuild
 from crmflow.session import fresh_dir
 from crmflow.sinks.buckets import BucketedTable
 from crmflow.sinks.export import JsonLinesExport
@@ -177,3 +178,14 @@ def test_a_large_bucket_is_written_by_several_tasks(spark, settings):
     merged = table.merge(rows)
     assert len(merged.inputFiles()) > 1
     assert merged.exceptAll(rows).isEmpty() and merged.count() == 40_000
+
+
+def test_orders_are_resolved_once_for_a_profile_build(spark):
+    t = jobs.tables(spark, data_dir("odd"))
+    want = sorted(map(str, ProfileBuild.from_tables(t).finished.collect()))
+    build = ProfileBuild.from_tables(t)
+    with build.orders_kept():
+        kept = build.keyed_orders
+        assert kept.storageLevel.useDisk
+        assert sorted(map(str, build.finished.collect())) == want
+    assert not kept.storageLevel.useDisk
