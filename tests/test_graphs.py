@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crmflow import jobs
 from crmflow.operators import graphs, sales
+from crmflow.operators.cooccurrence import pair_counts
 from tests.conftest import data_dir
 
 
@@ -70,6 +71,26 @@ def test_pagerank_on_built_graph(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+@pytest.mark.parametrize("min_support,chunk_size", [(3, 16), (1, 1000)])
+def test_pagerank_of_packed_pairs(spark, min_support, chunk_size):
+    rng = random.Random(3)
+    rows = [(0, i) for i in range(40)] + [(b, rng.randint(0, 45)) for b in range(1, 60) for _ in range(4)]
+    df = spark.createDataFrame(rows, "basket int, item long")
+    pairs = [(r.a, r.b, r.baskets) for r in pair_counts(df, "basket", "item", min_support, chunk_size).collect()]
+    packed = pair_counts(df, "basket", "item", min_support, chunk_size, packed=True)
+    got = {r["node"]: r["rank"] for r in graphs.pagerank(packed).collect()}
+    assert got == pytest.approx(_pagerank_dense(pairs), abs=1e-9)
+
+
+def test_project_rank_lists_no_pairs(spark, monkeypatch):
+    """One account may buy everything, and then the pairs are far too many for a row each."""
+    seen = []
+    plain = graphs.pagerank
+    monkeypatch.setattr(graphs, "pagerank", lambda edges: seen.append(edges.count()) or plain(edges))
+    ranks = jobs.project_co_purchase_rank(spark, data_dir("sf0.001"))
+    assert 0 < seen[0] <= int(spark.conf.get("spark.sql.shuffle.partitions")) < ranks.count()
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_project_rank_matches_dense_power_iteration(spark, folder):
     source = data_dir(folder)
